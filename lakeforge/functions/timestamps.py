@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: yyyy-MM-dd HH:mm:ss and yyyy-MM-dd.
-DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_column(c: Column | str) -> Column:
