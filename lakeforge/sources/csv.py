@@ -73,7 +73,7 @@ def scan_infer(spark: SparkSession, path: str) -> DataFrame:
 
 # Patterns of the type inference, tried in this order on every non-empty field.
 _BIGINT = r"^-?[0-9]+\z"
-_DOUBLE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_DOUBLE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _BOOLEAN = r"^(?i)(true|false)\z"
 
