@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeforge.functions.text import strip_space
+
 # Accepted layouts: yyyy-MM-dd HH:mm:ss and yyyy-MM-dd.
 DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -30,7 +32,7 @@ def coerce_timestamp(c: Column | str) -> Column:
 
     Impossible dates such as 2021-02-30, other layouts, empty text and ``NA`` become null.
     """
-    t = F.trim(_as_column(c))
+    t = strip_space(_as_column(c))
     return (F.when(t.rlike(DATETIME_SHAPE), t.try_cast("timestamp_ntz"))
              .when(t.rlike(DATE_SHAPE), t.try_cast("date").cast("timestamp_ntz")))
 

@@ -12,6 +12,7 @@ CASES = {
     "sorted_first_n": (profiling.sorted_first_n, True),
     "project_columns": (profiling.project_columns, False),
     "coerce_timestamps": (profiling.coerce_timestamps, False),
+    "strict_timestamps": (profiling.strict_timestamps, False),
     "date_parts": (profiling.date_parts, False),
     "month_filter": (profiling.month_filter, False),
     "count_distinct": (profiling.count_distinct, False),
