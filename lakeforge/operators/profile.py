@@ -34,9 +34,14 @@ def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _unpivot(row, columns, "distinct_count", "bigint")
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column (relative sd ``rsd``)."""
-    row = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct non-null values per column.
+
+    Each task builds one compact sketch per column (2^lg_config_k registers; relative
+    standard error about 1.04 / 2^(lg_config_k / 2), 0.4% at the default) and the sketches
+    are merged, so the cost does not depend on how many distinct values there are.
+    """
+    row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(c) for c in columns])
     return _unpivot(row, columns, "approx_distinct", "double")
 
 

@@ -75,6 +75,9 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
     """Land each pending period of one table as its own folder
     ``<land_root>/<table>/period=yyyy-MM-dd``; return (period_start, period_end, row_count).
 
+    The counts are an aggregation over the same pushed-down source range, which avoids
+    listing and opening every landed file again.
+
     Writing uses dynamic partition overwrite, so running again for the same periods
     replaces their folders instead of adding to them.
     """
@@ -87,11 +90,7 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
         "period_start", "period_end")
     (out.repartition(PERIOD_COLUMN).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_COLUMN).parquet(path))
-    landed = spark.read.schema(out.schema).parquet(path)
-    periods = tagged.select("period_start", "period_end").distinct().select(
-        F.date_format("period_start", "yyyy-MM-dd").alias(PERIOD_COLUMN), "period_start", "period_end")
-    counts = landed.groupBy(PERIOD_COLUMN).agg(F.count("*").alias("row_count"))
-    return periods.join(counts, on=PERIOD_COLUMN, how="inner").drop(PERIOD_COLUMN)
+    return tagged.groupBy("period_start", "period_end").agg(F.count("*").alias("row_count"))
 
 
 def extract(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl.ControlStore,
