@@ -137,3 +137,13 @@ def full_copy(spark: SparkSession, sources, store: ctl.ControlStore, batch_id: s
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def config_driven_load(spark: SparkSession, data_dir: str, batch_id: str = "b1",
+                       as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Take every control-table source through raw, bronze and silver by its load type;
+    returns one summary row per table (a failed table does not stop the others)."""
+    from lakeforge.plans.pipeline import load_tables
+    run = new_run_dir(spark, "config_load")
+    store = seed_control(spark, data_dir, run)
+    return load_tables(spark, _sources(spark, data_dir), store, batch_id, as_of, run)
