@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.operators import extract as ex
 from lakeforge.plans import control as ctl
 from lakeforge.plans import watermark as wm
-from lakeforge.plans.storage import write_parquet
+from lakeforge.plans.storage import spread_by, write_parquet
 from lakeforge.schemas import SOURCE_TABLES
 from lakeforge.sources.tables import read_table
 from lakeforge.workspace import new_run_dir
@@ -75,7 +75,7 @@ def related_chunk_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in CHILD_TABLES:
         tagged = ex.related_chunks(read_table(spark, data_dir, table), orders, "order_id",
                                    "order_purchase_timestamp")
-        landed = write_parquet(tagged.repartition("month"), f"{run}/{table}", partition_by=["month"])
+        landed = write_parquet(spread_by(tagged, ["month"]), f"{run}/{table}", partition_by=["month"])
         frames.append(landed.groupBy("month").agg(F.count("*").alias("row_count"))
                             .select(F.lit(table).alias("table_name"), "month", "row_count"))
     out = frames[0]

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from lakeforge.operators import extract as ex
 from lakeforge.plans import landing
+from lakeforge.plans.storage import spread_by
 from lakeforge.schemas import SHOP_ORDERS, SOURCE_TABLES
 from lakeforge.sources import catalog
 from lakeforge.sources import csv as csvio
@@ -56,7 +57,7 @@ def daily_partition_sink(spark: SparkSession, data_dir: str, dates=None) -> Data
     run = new_run_dir(spark, "daily_csv")
     rows = ex.business_date_filter(read_table(spark, data_dir, "shop_orders"), "updated_at",
                                    BUSINESS_DATES if dates is None else dates)
-    csvio.write_csv(_business_day(rows).repartition("business_date"), f"{run}/shop_orders",
+    csvio.write_csv(spread_by(_business_day(rows), ["business_date"]), f"{run}/shop_orders",
                     partition_by=["business_date"])
     landed = csvio.read_csv(spark, f"{run}/shop_orders",
                             T.StructType([*SHOP_ORDERS.fields, T.StructField("business_date", T.DateType())]))
@@ -65,7 +66,7 @@ def daily_partition_sink(spark: SparkSession, data_dir: str, dates=None) -> Data
 
 def land_daily(df: DataFrame, root: str) -> None:
     """Land order changes as Parquet partitioned by business date (date of ``updated_at``)."""
-    (_business_day(df).repartition("business_date").write.mode("overwrite")
+    (spread_by(_business_day(df), ["business_date"]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(root))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeforge.plans.storage import spread_by
+
 
 def land_parquet_batch(df: DataFrame, root: str, batch_id: str, date_col: Column | str = None,
                        date_name: str = "ingestion_date") -> None:
@@ -23,7 +25,7 @@ def land_parquet_batch(df: DataFrame, root: str, batch_id: str, date_col: Column
     again removes every folder of its earlier landing and leaves other batches alone.
     """
     dated = df.withColumn(date_name, F.to_date(date_col))
-    (dated.repartition(date_name).write.mode("overwrite").partitionBy(date_name)
+    (spread_by(dated, [date_name]).write.mode("overwrite").partitionBy(date_name)
           .parquet(f"{root}/batch_id={batch_id}"))
 
 
@@ -41,7 +43,7 @@ def reload_partitions(df: DataFrame, root: str, partition_col: str, values: Iter
     """
     requested = sorted(set(values))
     new = df.where(F.col(partition_col).isin(requested))
-    (new.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by(new, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).format(fmt).save(root))
     present = {r[0] for r in new.select(partition_col).distinct().collect()}
     data_cols = [c for c in df.columns if c != partition_col]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.latest import newest_per_key
+from lakeforge.plans.storage import spread_by
 
 
 def batch_deltas(changes: DataFrame, key: str, pick: Sequence[str], batch: str) -> DataFrame:
@@ -40,7 +41,7 @@ def state_as_of(deltas: DataFrame, key: str, pick: Sequence[str], batch: str, up
 
 def write_deltas(deltas: DataFrame, path: str, batch: str) -> None:
     """Store deltas as one partition per batch; rewriting a batch replaces only it."""
-    (deltas.repartition(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by(deltas, [batch]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(batch).parquet(path))
 
 

@@ -35,3 +35,16 @@ def _read_schema(df: DataFrame, partition_by: Sequence[str]):
 def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared folder and reading it back."""
     return write_parquet(df, path)
+
+
+def spread_by(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Lay rows out for a write partitioned by ``partition_cols``.
+
+    Range partitioning on the partition columns, then a deterministic hash of the whole
+    row, gives each task a contiguous run of partition values (few files per folder) while
+    a value holding a large share of the rows is split across several tasks instead of
+    landing in one.  The hash keeps the layout identical when a task is retried.
+    """
+    from pyspark.sql import functions as F
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(c) for c in partition_cols], row_hash)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.periods import period_index, shift, unit_of
 from lakeforge.functions.timestamps import ntz
 from lakeforge.plans import control as ctl
+from lakeforge.plans.storage import spread_by
 
 PERIOD_COLUMN = "period"
 
@@ -88,7 +89,7 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
     path = f"{land_root}/{spec.table_name}"
     out = tagged.withColumn(PERIOD_COLUMN, F.date_format("period_start", "yyyy-MM-dd")).drop(
         "period_start", "period_end")
-    (out.repartition(PERIOD_COLUMN).write.mode("overwrite")
+    (spread_by(out, [PERIOD_COLUMN]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_COLUMN).parquet(path))
     return tagged.groupBy("period_start", "period_end").agg(F.count("*").alias("row_count"))
 
