@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.operators.latest import newest_per_key
+from lakeforge.operators.sequence import PREFIX, neighbour_values
 
 
 def scd1_current(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -25,15 +26,8 @@ def scd1_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], version
     return newest_per_key(ranked, keys, [version, "_from_target"]).drop("_from_target")
 
 
-def _same(cols: Sequence[str], w) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    return cond
-
-
 def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str], changed_at: str,
-                 landed_at: str, deleted: str) -> DataFrame:
+                 landed_at: str, deleted: str, bucket: str = "day") -> DataFrame:
     """Every version of each key with its validity interval ``[valid_from, valid_to)``.
 
     Rows of one key are taken in ``changed_at`` order; rows with the same ``changed_at``
@@ -41,16 +35,24 @@ def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str], changed_a
     tracked column differs from the open version (nulls equal); a delete closes the open
     version.  ``valid_to`` is the time of the row that replaced or closed the version,
     null while it is open.
+
+    Neighbouring rows are found per (key, ``bucket`` of ``changed_at``) so that a key
+    with a very long history is spread over many tasks (see ``operators.sequence``).
     """
     tracked = list(tracked)
     steps = newest_per_key(changes, [key, changed_at], [landed_at], columns=[*tracked, deleted])
-    w = Window.partitionBy(key).orderBy(changed_at)
-    prev_deleted = F.lag(F.col(deleted)).over(w)
-    opens = (~F.col(deleted)) & (prev_deleted.isNull() | prev_deleted | ~_same(tracked, w))
-    events = steps.withColumn("_opens", opens).where(F.col("_opens") | F.col(deleted))
-    history = (events.withColumn("valid_to", F.lead(changed_at).over(w))
-                     .where("_opens")
-                     .select(key, *tracked, F.col(changed_at).alias("valid_from"), "valid_to"))
+    steps = steps.withColumn("_bucket", F.date_trunc(bucket, F.col(changed_at)))
+    prev = neighbour_values(steps, key, changed_at, [*tracked, deleted], "_bucket", "previous")
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(PREFIX + c).eqNullSafe(F.col(c))
+    prev_deleted = F.col(PREFIX + deleted)
+    opens = (~F.col(deleted)) & (prev_deleted.isNull() | prev_deleted | ~same)
+    events = (prev.withColumn("_opens", opens).where(F.col("_opens") | F.col(deleted))
+                  .select(key, changed_at, "_bucket", "_opens", *tracked))
+    closed = neighbour_values(events, key, changed_at, [changed_at], "_bucket", "next")
+    history = closed.where("_opens").select(
+        key, *tracked, F.col(changed_at).alias("valid_from"), F.col(PREFIX + changed_at).alias("valid_to"))
     return history.withColumn("is_current", F.col("valid_to").isNull())
 
 
