@@ -139,27 +139,39 @@ def check_schema_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Gates --------------------------------------------------------------------------------
 
+RESULT_COLUMNS = ["batch_id", "table_name", "layer", "check_name", "checked_rows", "failed_rows", "passed"]
+
+
 def _gate_rows(res: DataFrame, batch_id: str, table: str, layer: str) -> DataFrame:
     return res.select(F.lit(batch_id).alias("batch_id"), F.lit(table).alias("table_name"),
                       F.lit(layer).alias("layer"), "check_name", "checked_rows", "failed_rows", "passed")
 
 
 def record_and_gate(results: DataFrame, results_path: str) -> DataFrame:
-    """Append check results to the results table, then raise if any check failed.
+    """Record check results in the results table, then raise if any check failed.
 
-    The results are written before the decision, so a blocked batch still leaves its
-    evidence behind.  Returns the recorded rows of this call.
+    Results are stored per (batch_id, layer); recording a batch and layer again replaces
+    its earlier rows, so a retried gate never doubles them, and other batches are left
+    alone.  The results are written before the decision, so a blocked batch still leaves
+    its evidence behind.  Returns the recorded rows of this call.
     """
-    results.write.mode("append").partitionBy("batch_id").parquet(results_path)
-    batch_ids = [r.batch_id for r in results.select("batch_id").distinct().collect()]
-    recorded = results.sparkSession.read.parquet(results_path).where(F.col("batch_id").isin(batch_ids))
-    recorded = recorded.select("batch_id", "table_name", "layer", "check_name", "checked_rows",
-                               "failed_rows", "passed")
+    (results.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "layer").parquet(results_path))
+    keys = [(r.batch_id, r.layer) for r in results.select("batch_id", "layer").distinct().collect()]
+    stored = results.sparkSession.read.schema(results.schema).parquet(results_path)
+    cond = F.lit(False)
+    for batch_id, layer in keys:
+        cond = cond | ((F.col("batch_id") == batch_id) & (F.col("layer") == layer))
+    recorded = stored.where(cond).select(*RESULT_COLUMNS)
     if not q.gate_passed(recorded):
-        raise q.QualityGateError(f"quality gate failed for batch {batch_ids}")
+        raise q.QualityGateError(f"quality gate failed for {keys}")
     return recorded
 
 
+def _recorded(spark: SparkSession, results_path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(results_path).select(*RESULT_COLUMNS)
+
+
 def raw_suite(orders: DataFrame, batch_id: str) -> DataFrame:
     """Raw-layer checks of landed order changes."""
     checks = [
@@ -182,11 +194,11 @@ def raw_quality_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1") -
     from lakeforge.operators.standardize import standardize_orders
     run = new_run_dir(spark, "raw_gate")
     orders = read_table(spark, data_dir, "shop_orders")
+    suite = raw_suite(orders, batch_id)
     try:
-        recorded = record_and_gate(raw_suite(orders, batch_id), f"{run}/check_results")
+        recorded = record_and_gate(suite, f"{run}/check_results")
     except q.QualityGateError:
-        return spark.read.parquet(f"{run}/check_results").select(
-            "batch_id", "table_name", "layer", "check_name", "checked_rows", "failed_rows", "passed")
+        return _recorded(spark, f"{run}/check_results", suite.schema)
     write_parquet(standardize_orders(orders), f"{run}/bronze/batch_id={batch_id}")
     return recorded
 
@@ -212,10 +224,10 @@ def curated_quality_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1
     buyers = read_table(spark, data_dir, "buyers")
     live = write_parquet(live_orders(read_table(spark, data_dir, "shop_orders")), f"{run}/staged_live")
     customers = current_customers(buyers).where(~F.col("is_deleted"))
+    suite = curated_suite(live, customers, batch_id)
     try:
-        recorded = record_and_gate(curated_suite(live, customers, batch_id), f"{run}/check_results")
+        recorded = record_and_gate(suite, f"{run}/check_results")
     except q.QualityGateError:
-        return spark.read.parquet(f"{run}/check_results").select(
-            "batch_id", "table_name", "layer", "check_name", "checked_rows", "failed_rows", "passed")
+        return _recorded(spark, f"{run}/check_results", suite.schema)
     write_parquet(live, f"{run}/curated/live_orders")
     return recorded
