@@ -162,3 +162,9 @@ def product_category_translate(spark: SparkSession, data_dir: str) -> DataFrame:
     """English category name of every current product."""
     return gold.translate_categories(read_table(spark, data_dir, "products"),
                                      read_table(spark, data_dir, "category_names"))
+
+
+def seller_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders, lines, price and freight per seller over the live orders."""
+    return gold.seller_daily_revenue(live_orders(read_table(spark, data_dir, "shop_orders")),
+                                     read_table(spark, data_dir, "order_items"))
