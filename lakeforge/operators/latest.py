@@ -26,8 +26,3 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     picked = df.groupBy(*keys).agg(
         F.max_by(F.struct(*cols), F.struct(*order_by)).alias("_newest"))
     return picked.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in cols])
-
-
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Collapse exact repeated rows (nulls equal)."""
-    return df.distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lakeforge.plans.storage import spread_by
 
 
-def land_parquet_batch(df: DataFrame, root: str, batch_id: str, date_col: Column | str = None,
+def land_parquet_batch(df: DataFrame, root: str, batch_id: str, date_col: Column | str,
                        date_name: str = "ingestion_date") -> None:
     """Land an unchanged copy of ``df`` as batch ``batch_id``, partitioned by date.
 

@@ -32,11 +32,6 @@ def _read_schema(df: DataFrame, partition_by: Sequence[str]):
     return T.StructType(fields)
 
 
-def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared folder and reading it back."""
-    return write_parquet(df, path)
-
-
 def spread_by(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition_cols``.
 

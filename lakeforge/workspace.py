@@ -40,15 +40,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a target below the shared folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    root = shared_root(spark)
-    if not current:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """Return a folder that no earlier run used, for one run of ``job``."""
     return f"{shared_root(spark)}/lakeforge/{job}/{uuid.uuid4().hex}"
