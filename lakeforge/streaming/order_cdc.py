@@ -25,8 +25,18 @@ def newest_changes(stream: DataFrame, key: str, pick: Sequence[str]) -> DataFram
     return agg.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def run_order_cdc(stream: DataFrame, key: str, pick: Sequence[str], log_dir: str, checkpoint: str) -> None:
-    """Process every available change, then stop."""
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_order_cdc(stream: DataFrame, key: str, pick: Sequence[str], log_dir: str, checkpoint: str,
+                  state_store: str | None = ROCKSDB) -> None:
+    """Process every available change, then stop.
+
+    The state holds one row per key, as large as the live table itself, so it is kept in
+    RocksDB (on local disk, checkpointed with the query) rather than in executor memory.
+    """
+    if state_store:
+        stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("micro_batch", F.lit(batch_id)).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(log_dir))
