@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,11 @@ def specs(control: DataFrame) -> list[ExtractSpec]:
     return [ExtractSpec(**{c: r[c] for c in CONTROL_COLUMNS}) for r in control.select(*CONTROL_COLUMNS).collect()]
 
 
+def missing_path(exc: AnalysisException) -> bool:
+    """True when a read failed only because the dataset has not been written yet."""
+    return exc.getCondition() == "PATH_NOT_FOUND"
+
+
 class ControlStore:
     """Versioned control table below ``path``."""
 
@@ -53,8 +59,8 @@ class ControlStore:
     def latest_version(self) -> int:
         try:
             v = self._all().agg(F.max("version")).first()[0]
-        except Exception as exc:  # no version written yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        except AnalysisException as exc:
+            if missing_path(exc):
                 return 0
             raise
         return int(v or 0)

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.latest import newest_per_key
+from lakeforge.plans.control import missing_path
 from lakeforge.plans.storage import spread_by
 
 
@@ -52,8 +54,8 @@ def apply_batch(spark: SparkSession, path: str, batch_rows: DataFrame, key: str,
     try:
         log = spark.read.parquet(path)
         before = state_as_of(log.where(F.col(batch) < F.lit(batch_value)), key, pick, batch)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+    except AnalysisException as exc:
+        if not missing_path(exc):
             raise
         before = None
     newest = newest_per_key(batch_rows, [key], pick)
