@@ -40,8 +40,11 @@ def scd2_history(changes: DataFrame, key: str, tracked: Sequence[str], changed_a
     with a very long history is spread over many tasks (see ``operators.sequence``).
     """
     tracked = list(tracked)
-    steps = newest_per_key(changes, [key, changed_at], [landed_at], columns=[*tracked, deleted])
-    steps = steps.withColumn("_bucket", F.date_trunc(bucket, F.col(changed_at)))
+    # One shuffle on (key, bucket) serves the collapse of same-time rows, both neighbour
+    # windows and the boundary aggregations.
+    bucketed = (changes.withColumn("_bucket", F.date_trunc(bucket, F.col(changed_at)))
+                       .repartition(key, "_bucket"))
+    steps = newest_per_key(bucketed, [key, "_bucket", changed_at], [landed_at], columns=[*tracked, deleted])
     prev = neighbour_values(steps, key, changed_at, [*tracked, deleted], "_bucket", "previous")
     same = F.lit(True)
     for c in tracked:
