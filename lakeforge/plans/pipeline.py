@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.timestamps import ntz
@@ -86,23 +86,27 @@ def load_tables(spark: SparkSession, sources: Callable[[str], DataFrame], store:
     for spec in ctl.specs(control):
         try:
             raw_path = f"{root}/raw/{spec.table_name}/batch_id={batch_id}"
-            extract_batch(sources(spec.table_name), spec, as_of).write.mode("overwrite").parquet(raw_path)
-            raw = spark.read.parquet(raw_path)
-            bronze = STANDARDIZERS.get(spec.table_name, lambda df: df)(raw)
-            if spec.keys:
-                checks = [quality.not_null(f"{k}_not_null", k) for k in spec.keys]
-                verdict = quality.run_checks(bronze, checks)
-                if verdict.where(F.col("failed_rows") > 0).limit(1).count():
-                    raise quality.QualityGateError(f"null primary key in {spec.table_name}")
+            batch = extract_batch(sources(spec.table_name), spec, as_of)
+            # Row count, watermark high point and key nulls are observed while landing.
+            seen = Observation(f"raw_{spec.table_name}_{batch_id}")
+            metrics = [F.count(F.lit(1)).alias("rows")]
+            metrics += [F.count_if(F.col(k).isNull()).alias(f"null_{i}") for i, k in enumerate(spec.keys)]
+            if spec.watermark_column:
+                metrics.append(F.max(spec.watermark_column).alias("mark"))
+            batch.observe(seen, *metrics).write.mode("overwrite").parquet(raw_path)
+            landed = seen.get
+            if any(landed[f"null_{i}"] for i in range(len(spec.keys))):
+                raise quality.QualityGateError(f"null primary key in {spec.table_name}")
+            bronze = STANDARDIZERS.get(spec.table_name, lambda df: df)(spark.read.parquet(raw_path))
             previous = previous_silver(spec.table_name) if previous_silver else None
             silver_path = f"{root}/silver/{spec.table_name}/batch_id={batch_id}"
-            build_silver(bronze, previous, spec).write.mode("overwrite").parquet(silver_path)
-            silver = spark.read.parquet(silver_path)
-            summary.append((spec.table_name, spec.load_type, "succeeded", raw.count(), silver.count(), None))
-            if spec.watermark_column:
-                mark = raw.agg(F.max(spec.watermark_column)).first()[0]
-                if mark is not None:
-                    landed_marks.append((spec.table_name, mark))
+            written = Observation(f"silver_{spec.table_name}_{batch_id}")
+            (build_silver(bronze, previous, spec).observe(written, F.count(F.lit(1)).alias("rows"))
+                .write.mode("overwrite").parquet(silver_path))
+            summary.append((spec.table_name, spec.load_type, "succeeded", landed["rows"],
+                            written.get["rows"], None))
+            if spec.watermark_column and landed.get("mark") is not None:
+                landed_marks.append((spec.table_name, landed["mark"]))
         except Exception as exc:
             summary.append((spec.table_name, spec.load_type, "failed", None, None, type(exc).__name__))
     if landed_marks:

@@ -85,3 +85,22 @@ def test_month_and_date_filters_reach_the_scan(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         pushed = plan.split("PushedFilters: [", 1)[1]
         assert pushed.split("], ")[0].count("GreaterThanOrEqual(") >= 1, plan
+
+
+def test_layered_load_isolates_a_failing_table(spark, sf0001):
+    from lakeforge.plans.pipeline import load_tables
+    run = new_run_dir(spark, "test_layers")
+    store = seed_control(spark, sf0001, run)
+    before = {r.table_name: r.last_extract_date for r in store.current().collect()}
+
+    def sources(name):
+        if name == "buyers":
+            raise OSError("source unavailable")
+        return read_table(spark, sf0001, name)
+
+    summary = {r.table_name: r for r in load_tables(spark, sources, store, "b1", AS_OF, run).collect()}
+    assert summary["buyers"].status == "failed" and summary["buyers"].error == "OSError"
+    assert all(r.status == "succeeded" for n, r in summary.items() if n != "buyers")
+    after = {r.table_name: r.last_extract_date for r in store.current().collect()}
+    assert after["buyers"] == before["buyers"]
+    assert after["shop_orders"] > before["shop_orders"]
