@@ -72,7 +72,7 @@ def compact_and_cluster(df: DataFrame, path: str, by: Sequence[str], max_rows: i
     """
     total = df.count()
     # One range per task; a task writes several capped files when its range is larger.
-    cap = 4 * df.sparkSession.sparkContext.defaultParallelism
+    cap = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     parts = max(1, min(-(-total // max_rows), cap))
     (df.repartitionByRange(parts, *by).sortWithinPartitions(*by)
        .write.mode("errorifexists").option("maxRecordsPerFile", max_rows).parquet(path))

@@ -15,28 +15,24 @@ from pyspark.sql import SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job output, taken from ``spark.checkpoint.dir``.
 
     When the setting is absent and the session runs in local mode, a private
-    temporary folder is created and registered as the checkpoint folder.  A cluster
+    temporary folder is created and recorded in the session as that setting.  A cluster
     session without the setting is an error: executors could not share a local path.
     """
     root = _configured_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="lakeforge-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
