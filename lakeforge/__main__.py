@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files lakeforge.zip -m lakeforge <group>.<job> <data_dir> <output_dir>
+    spark-submit --py-files lakeforge.zip lakeforge/__main__.py <group>.<job> <data_dir> <output_dir>
     python -m lakeforge curation.order_cdc_apply /data/raw /data/out/live_orders
 
 ``<group>`` is a module of ``lakeforge.jobs`` (profiling, extraction, curation, quality,
