@@ -31,9 +31,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def preview_limit(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """First ``n`` order lines for a quick look; which rows is unspecified."""
-    return read_table(spark, data_dir, "order_items").limit(n)
+def preview_limit(spark: SparkSession, data_dir: str, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """First ``n`` order lines for a quick look; which rows is unspecified unless
+    ``order_by`` asks for an order (then a top-n sort, not a full sort)."""
+    items = read_table(spark, data_dir, "order_items")
+    if order_by:
+        items = items.orderBy(*order_by)
+    return items.limit(n)
 
 
 def sorted_first_n(spark: SparkSession, data_dir: str, n: int = 40) -> DataFrame:

@@ -29,12 +29,22 @@ def truncate(ts: dt.datetime, duration_type: str) -> dt.datetime:
     return dt.datetime(ts.year, ts.month, ts.day)
 
 
-def start_mark(source: DataFrame, spec: ctl.ExtractSpec) -> dt.datetime | None:
-    """Aligned watermark; a table never extracted starts at its earliest value."""
+def start_mark(source: DataFrame, spec: ctl.ExtractSpec, lookback: int = 0) -> dt.datetime | None:
+    """Aligned watermark; a table never extracted starts at its earliest value.
+
+    ``lookback`` moves the start back by that many periods so that rows committed late
+    into already landed periods are picked up again (their folders are replaced).
+    """
     mark = spec.last_extract_date
     if mark is None:
         mark = source.agg(F.min(spec.watermark_column)).first()[0]
-    return None if mark is None else truncate(mark, spec.duration_type)
+        lookback = 0
+    if mark is None:
+        return None
+    start = truncate(mark, spec.duration_type)
+    for _ in range(lookback * spec.duration):
+        start = truncate(start - dt.timedelta(microseconds=1), spec.duration_type)
+    return start
 
 
 def with_periods(source: DataFrame, spec: ctl.ExtractSpec, start: dt.datetime, as_of: dt.datetime) -> DataFrame:
@@ -72,7 +82,7 @@ def pending_periods(sources: Callable[[str], DataFrame], control: DataFrame, as_
 
 
 def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as_of: dt.datetime,
-               land_root: str) -> DataFrame | None:
+               land_root: str, lookback: int = 0) -> DataFrame | None:
     """Land each pending period of one table as its own folder
     ``<land_root>/<table>/period=yyyy-MM-dd``; return (period_start, period_end, row_count).
 
@@ -82,7 +92,7 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
     Writing uses dynamic partition overwrite, so running again for the same periods
     replaces their folders instead of adding to them.
     """
-    start = start_mark(source, spec)
+    start = start_mark(source, spec, lookback)
     if start is None:
         return None
     tagged = with_periods(source, spec, start, as_of)
@@ -96,13 +106,14 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
 
 def extract(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl.ControlStore,
             as_of: dt.datetime, land_root: str, manifest_path: str,
-            stop_after: int | None = None) -> DataFrame:
+            stop_after: int | None = None, lookback: int = 0) -> DataFrame:
     """Land every pending period of every watermarked table, then advance the control
     table.  Returns the landed periods (table_name, period_start, period_end, row_count).
 
     The manifest is written after all data; the control table moves only after that.
     ``stop_after`` ends the run after that many tables without touching the control
-    table (used to rehearse recovery from a run that stopped part-way).
+    table (used to rehearse recovery from a run that stopped part-way).  ``lookback``
+    re-reads that many periods before each watermark for late commits.
     """
     control = store.current()
     frames = []
@@ -111,7 +122,7 @@ def extract(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl
             continue
         if stop_after is not None and len(frames) >= stop_after:
             return None
-        got = land_table(spark, sources(spec.table_name), spec, as_of, land_root)
+        got = land_table(spark, sources(spec.table_name), spec, as_of, land_root, lookback)
         if got is not None:
             frames.append(got.select(F.lit(spec.table_name).alias("table_name"), "*"))
     if stop_after is not None:

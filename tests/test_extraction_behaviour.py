@@ -104,3 +104,16 @@ def test_layered_load_isolates_a_failing_table(spark, sf0001):
     after = {r.table_name: r.last_extract_date for r in store.current().collect()}
     assert after["buyers"] == before["buyers"]
     assert after["shop_orders"] > before["shop_orders"]
+
+
+def test_lookback_picks_up_late_rows(spark, tmp_path):
+    # Made-up change rows: one lands late into a day that was already extracted.
+    rows = [(1, dt.datetime(2024, 1, 14, 10)), (2, dt.datetime(2024, 1, 15, 9)), (3, dt.datetime(2024, 1, 16, 8))]
+    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz")
+    spec = ctl.ExtractSpec("t", dt.datetime(2024, 1, 16), 1, "day", "cdc", "id", "ts")
+    assert wm.start_mark(df, spec) == dt.datetime(2024, 1, 16)
+    assert wm.start_mark(df, spec, lookback=2) == dt.datetime(2024, 1, 14)
+    month = ctl.ExtractSpec("t", dt.datetime(2024, 3, 5), 1, "month", "cdc", "id", "ts")
+    assert wm.start_mark(df, month, lookback=1) == dt.datetime(2024, 2, 1)
+    got = wm.land_table(spark, df, spec, dt.datetime(2024, 1, 17), str(tmp_path / "land"), lookback=2)
+    assert sorted((r.period_start.day, r.row_count) for r in got.collect()) == [(14, 1), (15, 1), (16, 1)]
