@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
 
 def extract(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl.ControlStore,
             as_of: dt.datetime, land_root: str, manifest_path: str,
-            stop_after: int | None = None, lookback: int = 0) -> DataFrame:
+            stop_after: int | None = None, lookback: int = 0, parallel_tables: int = 4) -> DataFrame:
     """Land every pending period of every watermarked table, then advance the control
     table.  Returns the landed periods (table_name, period_start, period_end, row_count).
 
@@ -116,17 +117,19 @@ def extract(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl
     re-reads that many periods before each watermark for late commits.
     """
     control = store.current()
-    frames = []
-    for i, spec in enumerate(ctl.specs(control)):
-        if not spec.watermark_column:
-            continue
-        if stop_after is not None and len(frames) >= stop_after:
-            return None
-        got = land_table(spark, sources(spec.table_name), spec, as_of, land_root, lookback)
-        if got is not None:
-            frames.append(got.select(F.lit(spec.table_name).alias("table_name"), "*"))
+    specs = [spec for spec in ctl.specs(control) if spec.watermark_column]
     if stop_after is not None:
+        for spec in specs[:stop_after]:
+            land_table(spark, sources(spec.table_name), spec, as_of, land_root, lookback)
         return None
+
+    def land(spec: ctl.ExtractSpec) -> DataFrame | None:
+        got = land_table(spark, sources(spec.table_name), spec, as_of, land_root, lookback)
+        return None if got is None else got.select(F.lit(spec.table_name).alias("table_name"), "*")
+
+    # Tables are independent: their landing jobs run concurrently on the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(specs), parallel_tables))) as pool:
+        frames = [f for f in pool.map(land, specs) if f is not None]
     if frames:
         manifest = frames[0]
         for f in frames[1:]:
