@@ -168,3 +168,9 @@ def seller_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, lines, price and freight per seller over the live orders."""
     return gold.seller_daily_revenue(live_orders(read_table(spark, data_dir, "shop_orders")),
                                      read_table(spark, data_dir, "order_items"))
+
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery and delivery days per purchase month and customer state."""
+    customers = current_customers(read_table(spark, data_dir, "buyers")).where(~F.col("is_deleted"))
+    return gold.delivery_performance(live_orders(read_table(spark, data_dir, "shop_orders")), customers)
