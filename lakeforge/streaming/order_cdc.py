@@ -47,9 +47,27 @@ def run_order_cdc(stream: DataFrame, key: str, pick: Sequence[str], log_dir: str
     query.awaitTermination()
 
 
+def compact_log(spark: SparkSession, log_dir: str, snapshot_dir: str, key: str, pick: Sequence[str]) -> None:
+    """Fold the change log into a snapshot of the newest change per key (tombstones
+    kept), written to a new folder together with the last micro-batch it covers.  Later
+    reads start from the snapshot and only merge the micro-batches after it."""
+    log = spark.read.parquet(log_dir)
+    through = log.agg(F.max("micro_batch")).first()[0]
+    state = newest_per_key(log.drop("micro_batch"), [key], pick)
+    state.withColumn("through_batch", F.lit(through)).write.mode("errorifexists").parquet(snapshot_dir)
+
+
 def live_table(spark: SparkSession, log_dir: str, key: str, pick: Sequence[str],
-               deleted: str = "is_deleted", drop: Sequence[str] = ()) -> DataFrame:
-    """Newest logged change per key, tombstones removed."""
-    log = spark.read.parquet(log_dir).drop("micro_batch")
-    state = newest_per_key(log, [key], pick)
+               deleted: str = "is_deleted", drop: Sequence[str] = (), snapshot_dir: str | None = None) -> DataFrame:
+    """Newest logged change per key, tombstones removed (from a snapshot plus the
+    micro-batches after it, when a snapshot is given)."""
+    log = spark.read.parquet(log_dir)
+    if snapshot_dir:
+        snap = spark.read.parquet(snapshot_dir)
+        through = snap.select("through_batch").first()[0]
+        rows = log.where(F.col("micro_batch") > F.lit(through)).drop("micro_batch")
+        rows = snap.drop("through_batch").unionByName(rows)
+    else:
+        rows = log.drop("micro_batch")
+    state = newest_per_key(rows, [key], pick)
     return state.where(~F.col(deleted)).drop(deleted, *drop)

@@ -53,7 +53,11 @@ def test_streaming_restart_gives_the_same_table(spark, sf0001):
         land_parquet_batch(part, f"{run}/raw", f"w{i}", F.col("ingested_at"))
         stream = raw_stream(spark, f"{run}/raw", SHOP_ORDERS, max_files_per_trigger=7)
         order_cdc.run_order_cdc(stream, "order_id", ORDER_PICK, f"{run}/log", f"{run}/checkpoint")
-    got = order_cdc.live_table(spark, f"{run}/log", "order_id", ORDER_PICK, drop=["ingested_at"])
+        if i == 0:
+            order_cdc.compact_log(spark, f"{run}/log", f"{run}/snapshot", "order_id", ORDER_PICK)
     expected = streams.cdc_batch_replay(spark, sf0001)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    for snapshot in (None, f"{run}/snapshot"):
+        got = order_cdc.live_table(spark, f"{run}/log", "order_id", ORDER_PICK, drop=["ingested_at"],
+                                   snapshot_dir=snapshot)
+        assert got.count() == expected.count()
+        assert got.exceptAll(expected.select(*got.columns)).count() == 0
