@@ -47,3 +47,15 @@ def test_newest_row_is_combined_before_the_shuffle(spark, sf0001):
 def test_checks_scan_each_table_once(spark, sf0001):
     plan = plan_of(quality.order_time_rules(spark, sf0001))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_history_windows_are_split_by_day(spark, sf0001):
+    history = curation.customer_history(spark.read.parquet(f"{sf0001}/buyers.parquet"))
+    plan = plan_of(history)
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    big = [w for w in windows if "_bucket" in w]
+    small = [w for w in windows if "_bucket" not in w]
+    # Row-level windows run per (key, day); only boundary tables (a row per key and day)
+    # are windowed per key.
+    assert big and all("_edge_row" in w or "_carry" in w for w in small)
