@@ -104,26 +104,26 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
         rank, left = 0, counts[length]
         while left:
             room = tree.tightest(length)
-            if room is None:  # as many pieces as fit go side by side into each new sequence
-                each = min(capacity // length, left)
-                fresh = left // each
-                for k in range(each):
-                    plan.append((length, rank, fresh, opened, k * length))
-                    rank += fresh
-                first, n, after = opened, fresh, capacity - each * length
-                opened, left = opened + fresh, left - fresh * each
+            if room is None:
+                room, first, n = capacity, opened, left
             else:
                 first, n = runs[room].pop()
                 tree.add(room, -n)
-                if n > left:
-                    runs[room].append((first + left, n - left))
-                    tree.add(room, n - left)
-                    n = left
-                plan.append((length, rank, n, first, capacity - room))
-                rank, left, after = rank + n, left - n, room - length
-            if after:
-                runs.setdefault(after, []).append((first, n))
-                tree.add(after, n)
+            # The fullest sequence stays the fullest until no further piece of this length fits.
+            each = min(room // length, left)
+            filled = min(n, left // each)
+            for k in range(each):
+                plan.append((length, rank, filled, first, capacity - room + k * length))
+                rank += filled
+            left -= filled * each
+            if first == opened:
+                opened += filled
+            elif filled < n:
+                runs[room].append((first + filled, n - filled))
+                tree.add(room, n - filled)
+            if after := room - each * length:
+                runs.setdefault(after, []).append((first, filled))
+                tree.add(after, filled)
     return plan
 
 
