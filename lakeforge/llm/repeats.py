@@ -26,10 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import stored
+from lakeforge.llm.common import maybe_broadcast, stored
 
 ANCHOR = 64
 SEGMENT = 1 << 18
+#: Entries of a few dozen bytes that may be sent to every task; more are joined by a shuffle.
+MAX_BROADCAST_ENTRIES = 1_000_000
 _MASK = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -132,12 +134,32 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     copied = mixed.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     asked = contents.groupBy(F.col("span.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("span.first", "span.last", "copies")).alias("spans"))
+    if contents.count() <= MAX_BROADCAST_ENTRIES:
+        asked = F.broadcast(asked)
     strings = stored(_strings(texts.join(asked, "doc_id").select("doc_id", "text", "spans"), length), "strings")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.where("copies = 1").join(again, "string").select("doc_id", "first", (F.col("first") + length).alias("end"))
+    again = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated_strings")
+    single = strings.where("copies = 1").join(maybe_broadcast(again, MAX_BROADCAST_ENTRIES), "string").select("doc_id", "first", (F.col("first") + length).alias("end"))
     return whole.unionByName(copied.select("doc_id", "first", (F.col("last") + length).alias("end"))).unionByName(single)
 
 
+def _runs(by_doc: DataFrame) -> DataFrame:
+    """Overlapping and touching ranges of each document merged into runs."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for ranges in batch.column(1).to_pylist():
+                runs: list[dict] = []
+                for r in ranges:
+                    if runs and r["first"] <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(runs[-1]["end"], r["end"])
+                    else:
+                        runs.append(dict(r))
+                out.append(runs)
+            kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["doc_id", "runs"])
+    return by_doc.mapInArrow(merge, "doc_id long, runs array<struct<first:long,end:long>>")
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """What is left of every document of ``docs`` (doc_id, text) without repeated strings.
 
@@ -145,24 +167,25 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     UTF-8; a run may cut a character).  All occurrences go, the first one too.  Null texts count as
     empty.  Rows that repeat a doc_id share their ranges, so ids should be unique.
     """
-    ranges = repeated_ranges(docs, length)
-    by_doc = stored(ranges.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("ranges")), "ranges")
+    by_doc = repeated_ranges(docs, length).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("first", "end"))).alias("ranges"))
+    runs = stored(_runs(by_doc), "runs")
+    if (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
+        runs = F.broadcast(runs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch.column(1), batch.column(2).to_pylist()):
-                data, kept, end, spans = _bytes(text), [], 0, 0
-                for r in ranges or ():
-                    if r["first"] > end or not spans:
-                        kept.append(data[end:r["first"]])
-                        spans += 1
-                    end = max(end, r["end"])
-                left = b"".join(p.tobytes() for p in [*kept, data[end:]])
-                rows.append((len(data), len(data) - len(left), spans, left))
+            for text, runs in zip(batch.column(1), batch.column(2).to_pylist()):
+                data, kept, end = _bytes(text), [], 0
+                for run in runs or ():
+                    kept.append(data[end:run["first"]].tobytes())
+                    end = run["end"]
+                left = b"".join([*kept, data[end:].tobytes()])
+                rows.append((len(data), len(data) - len(left), len(runs or ()), left))
             columns = list(zip(*rows)) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(
                 columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(by_doc, "doc_id", "left")
-            .select("doc_id", "text", "ranges").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(runs, "doc_id", "left")
+            .select("doc_id", "text", "runs").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
