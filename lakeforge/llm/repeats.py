@@ -146,17 +146,17 @@ def _runs(by_doc: DataFrame) -> DataFrame:
     """Overlapping and touching ranges of each document merged into runs."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for ranges in batch.column(1).to_pylist():
-                runs: list[dict] = []
-                for r in ranges:
-                    if runs and r["first"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], r["end"])
-                    else:
-                        runs.append(dict(r))
-                out.append(runs)
-            kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["doc_id", "runs"])
+            owner = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+            apart = owner << 40  # documents side by side on one line, further apart than any text is long
+            first, end = (f.to_numpy() + apart for f in batch.column(1).flatten().flatten())
+            reach = np.maximum.accumulate(end)
+            start = np.flatnonzero(np.r_[True, first[1:] > reach[:-1]][:len(first)])
+            stop = np.r_[start[1:], len(first)][:len(start)] - 1
+            runs = pa.StructArray.from_arrays([pa.array(first[start] - apart[start]), pa.array(reach[stop] - apart[start])],
+                                              ["first", "end"])
+            offsets = np.searchsorted(owner[start], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), runs)],
+                                             ["doc_id", "runs"])
     return by_doc.mapInArrow(merge, "doc_id long, runs array<struct<first:long,end:long>>")
 
 
