@@ -4,17 +4,20 @@ Every byte is removed that lies in a string of ``length`` bytes (200) which also
 another place, in the same or another document.  The answer is exact, up to collisions of
 64-bit hashes.
 
-Each string of that length is represented by its anchor, the 64 bytes in it with the smallest
-hash.  Neighbouring strings mostly share their anchor, so that a document is a short list of
-spans, each a run of strings with one anchor.  Equal strings have equal anchors, hence:
+A run-length index (``runindex``) finds the matches, but one index of a whole corpus would not
+split into tasks.  Texts are therefore cut so that equal strings meet: each string of that length
+is represented by its anchor, the 64 bytes in it with the smallest hash.  Neighbouring strings
+mostly share their anchor, so that a document is a short list of spans, each a run of strings
+with one anchor.  Equal strings have equal anchors, hence:
 
 1. anchors that occur once in the corpus, which are nearly all, hold no repeated string;
 2. a span whose whole content occurs again is repeated from end to end;
-3. only the other spans with a shared anchor, at the edges of repeated passages, are compared
-   string by string, with one example of each content.
+3. only the other spans with a shared anchor, at the edges of repeated passages, are indexed,
+   one example of each content, many anchors to an index of bounded size;
+4. an anchor with more contents than fit an index has the hashes of its strings counted instead.
 
-All three steps are grouped counts that are combined before the shuffle, so that a passage
-shared by a third of all documents never gathers in one task.
+Counts are combined before the shuffle, so that a passage shared by a third of all documents
+never gathers in one task.
 """
 
 from __future__ import annotations
@@ -27,9 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.common import maybe_broadcast, stored
+from lakeforge.llm.runindex import RunLengthIndex
 
 ANCHOR = 64
 SEGMENT = 1 << 18
+#: About how many bytes one index holds, and the most contents of one anchor that go into one.
+INDEX_BYTES, INDEX_CONTENTS = 1 << 18, 2000
 #: Entries of a few dozen bytes that may be sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 1_000_000
 _MASK = np.uint64((1 << 20) - 1)
@@ -103,43 +109,71 @@ def _spans(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, content long, doc_id long, first long, last long")
 
 
-def _strings(spans: DataFrame, length: int) -> DataFrame:
-    """The hash of every string in the spans (arrays ``spans`` by document, with the text)."""
+def _contents(asked: DataFrame) -> DataFrame:
+    """The bytes of every span asked for (array ``spans`` by document, with the text)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [[np.zeros(0, np.int64)] * 4]
-            for key, text, asked in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            rows = []
+            for key, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = _bytes(text)
-                for span in asked:
-                    hashed = Hashed(data[span["first"]:span["last"] + length])
-                    at = np.arange(span["last"] - span["first"] + 1)
-                    parts.append([hashed.of(at, at + length).view(np.int64), np.full(len(at), key), at + span["first"],
-                                  np.full(len(at), span["copies"])])
+                rows += [(s["anchor"], s["copies"], key, s["first"], data[s["first"]:s["end"]].tobytes()) for s in spans]
+            columns = list(zip(*rows)) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
+                                             ["anchor", "copies", "doc_id", "first", "data"])
+    return asked.mapInArrow(find, "anchor long, copies long, doc_id long, first long, data binary")
+
+
+def _indexed(length: int):
+    """Task function: the repeated ranges among the contents of one index."""
+    def run(table: pa.Table) -> pa.Table:
+        text, first, end = RunLengthIndex(table["data"].to_pylist()).repeated(length)
+        start = table["first"].to_numpy()[text]
+        return pa.table({"doc_id": table["doc_id"].to_numpy()[text], "first": start + first, "end": start + end})
+    return run
+
+
+def _strings(contents: DataFrame, length: int) -> DataFrame:
+    """The hash of every string in the contents."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [[np.zeros(0, np.int64)] * 4]
+            for copies, key, first, data in zip(*(c.to_pylist() for c in batch.columns)):
+                at = np.arange(len(data) - length + 1)
+                found = Hashed(np.frombuffer(data, np.uint8)).of(at, at + length)
+                parts.append([found.view(np.int64), np.full(len(at), key), at + first, np.full(len(at), copies)])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)],
                                              ["string", "doc_id", "first", "copies"])
-    return spans.mapInArrow(find, "string long, doc_id long, first long, copies long")
+    return contents.select("copies", "doc_id", "first", "data").mapInArrow(
+        find, "string long, doc_id long, first long, copies long")
 
 
-def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = 200, index_contents: int = INDEX_CONTENTS) -> DataFrame:
     """Byte ranges (doc_id, first, end) that strings repeated in the corpus cover; they overlap."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = stored(_spans(texts, length), "spans")
     shared = spans.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
     shared = stored(shared.where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("mixed")), "shared_anchors")
-    spans = stored(spans.join(shared, "anchor"), "shared_spans")
-    whole = spans.where("not mixed").select("doc_id", "first", (F.col("last") + length).alias("end"))
+    spans = stored(spans.join(shared, "anchor").withColumn("end", F.col("last") + length), "shared_spans")
+    whole = spans.where("not mixed").select("doc_id", "first", "end")
     mixed = spans.where("mixed")
-    example = F.struct("doc_id", "first", "last")
-    contents = stored(mixed.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(example).alias("span")), "span_contents")
-    copied = mixed.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    asked = contents.groupBy(F.col("span.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("span.first", "span.last", "copies")).alias("spans"))
-    if contents.count() <= MAX_BROADCAST_ENTRIES:
+    groups = stored(mixed.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "end")).alias("span")), "span_contents")
+    copied = mixed.join(groups.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    asked = groups.groupBy(F.col("span.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("anchor", "copies", "span.first", "span.end")).alias("spans"))
+    n, size = groups.agg(F.count("*"), F.sum(F.col("span.end") - F.col("span.first"))).first()
+    if n <= MAX_BROADCAST_ENTRIES:
         asked = F.broadcast(asked)
-    strings = stored(_strings(texts.join(asked, "doc_id").select("doc_id", "text", "spans"), length), "strings")
+    contents = stored(_contents(texts.join(asked, "doc_id").select("doc_id", "text", "spans")), "contents")
+    crowded = stored(groups.groupBy("anchor").count().where(F.col("count") > index_contents).select("anchor"), "crowded_anchors")
+    place = F.pmod(F.xxhash64("anchor"), F.lit((size or 0) // INDEX_BYTES + 1))
+    indexed = (contents.join(crowded, "anchor", "left_anti").select(place.alias("index"), "doc_id", "first", "data")
+               .groupBy("index").applyInArrow(_indexed(length), "doc_id long, first long, end long"))
+    strings = stored(_strings(contents.join(crowded, "anchor", "left_semi"), length), "strings")
     again = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated_strings")
-    single = strings.where("copies = 1").join(maybe_broadcast(again, MAX_BROADCAST_ENTRIES), "string").select("doc_id", "first", (F.col("first") + length).alias("end"))
-    return whole.unionByName(copied.select("doc_id", "first", (F.col("last") + length).alias("end"))).unionByName(single)
+    single = strings.where("copies = 1").join(maybe_broadcast(again, MAX_BROADCAST_ENTRIES), "string").select(
+        "doc_id", "first", (F.col("first") + length).alias("end"))
+    return whole.unionByName(copied.select("doc_id", "first", "end")).unionByName(indexed).unionByName(single)
 
 
 def _runs(by_doc: DataFrame) -> DataFrame:
@@ -160,14 +194,14 @@ def _runs(by_doc: DataFrame) -> DataFrame:
     return by_doc.mapInArrow(merge, "doc_id long, runs array<struct<first:long,end:long>>")
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, index_contents: int = INDEX_CONTENTS) -> DataFrame:
     """What is left of every document of ``docs`` (doc_id, text) without repeated strings.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (the other bytes, in
     UTF-8; a run may cut a character).  All occurrences go, the first one too.  Null texts count as
     empty.  Rows that repeat a doc_id share their ranges, so ids should be unique.
     """
-    by_doc = repeated_ranges(docs, length).groupBy("doc_id").agg(
+    by_doc = repeated_ranges(docs, length, index_contents).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("first", "end"))).alias("ranges"))
     runs = stored(_runs(by_doc), "runs")
     if (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
