@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.functions.text import clean_text
 from lakeforge.functions.timestamps import ntz
 from lakeforge.jobs.curation import current_customers, live_orders
+from lakeforge.jobs.marketplace import line_facts
 from lakeforge.operators import quality as q
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
@@ -231,3 +233,39 @@ def curated_quality_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1
         return _recorded(spark, f"{run}/check_results", suite.schema)
     write_parquet(live, f"{run}/curated/live_orders")
     return recorded
+
+
+#: Table, its column, and the table in which every value of that column must exist.
+REFERENCES = [
+    ("shop_orders", "customer_id", "buyers"),
+    ("order_items", "order_id", "shop_orders"),
+    ("order_payments", "order_id", "shop_orders"),
+    ("order_reviews", "order_id", "shop_orders"),
+    ("order_items", "product_id", "products"),
+    ("order_items", "seller_id", "merchants"),
+    ("products", "product_category_name", "category_names"),
+]
+
+
+def reference_suite(spark: SparkSession, data_dir: str, batch_id: str) -> DataFrame:
+    """References between the marketplace tables; category names compare trimmed, in lower case."""
+    out = None
+    for table, column, parent in REFERENCES:
+        value = (lambda c: F.lower(clean_text(c))) if column == "product_category_name" else F.col
+        res = q.reference_check(read_table(spark, data_dir, table), column, read_table(spark, data_dir, parent), value)
+        rows = _gate_rows(res.withColumn("passed", F.col("failed_rows") == 0), batch_id, table, "transformed")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def reference_integrity_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1") -> DataFrame:
+    """Test the references between tables before order lines are published: record the results
+    and write the order line facts only when every check passed.  Returns the recorded results."""
+    run = new_run_dir(spark, "reference_gate")
+    suite = reference_suite(spark, data_dir, batch_id)
+    try:
+        recorded = record_and_gate(suite, f"{run}/check_results")
+    except q.QualityGateError:
+        return _recorded(spark, f"{run}/check_results", suite.schema)
+    write_parquet(line_facts(spark, data_dir), f"{run}/transformed/order_lines")
+    return recorded

@@ -8,7 +8,7 @@ check treats a null value as passing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +107,21 @@ def _sql_literal(v) -> str:
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def reference_check(df: DataFrame, column: str, parent: DataFrame, value: Callable[[str], Column] = F.col) -> DataFrame:
+    """One row (check_name, checked_rows, failed_rows): rows of ``df`` whose ``column`` is not
+    null and absent from the column of that name in ``parent``; ``value`` cleans both sides.
+
+    Rows are counted per value before the join, so a value held by many rows is joined once.
+    """
+    counted = df.groupBy(value(column).alias("_value")).agg(F.count("*").alias("_n"))
+    known = parent.select(value(column).alias("_value"), F.lit(True).alias("_known")).distinct()
+    missing = F.col("_value").isNotNull() & F.col("_known").isNull()
+    return counted.join(known, "_value", "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).cast("bigint").alias("failed_rows")).select(
+        F.lit(f"{column}_exists").alias("check_name"), "checked_rows", "failed_rows")
+
+
 def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their row count and whether all those
     rows are equal in every column (nulls equal).

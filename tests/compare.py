@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "buyers", "merchants",
-          "products", "geolocation", "category_names", "load_config"]
+          "products", "geolocation", "category_names", "load_config", "buyer_late_changes"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -20,6 +20,7 @@ CASES = {
     "check_schema_reviews": (quality.check_schema_reviews, False),
     "raw_quality_gate": (quality.raw_quality_gate, False),
     "curated_quality_gate": (quality.curated_quality_gate, False),
+    "reference_integrity_gate": (quality.reference_integrity_gate, False),
 }
 
 
