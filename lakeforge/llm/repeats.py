@@ -158,12 +158,13 @@ def repeated_ranges(docs: DataFrame, length: int = 200, index_contents: int = IN
     mixed = spans.where("mixed")
     groups = stored(mixed.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "end")).alias("span")), "span_contents")
-    copied = mixed.join(groups.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     asked = groups.groupBy(F.col("span.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("anchor", "copies", "span.first", "span.end")).alias("spans"))
+    copies = groups.where("copies > 1").select("anchor", "content")
     n, size = groups.agg(F.count("*"), F.sum(F.col("span.end") - F.col("span.first"))).first()
     if n <= MAX_BROADCAST_ENTRIES:
-        asked = F.broadcast(asked)
+        asked, copies = F.broadcast(asked), F.broadcast(copies)
+    copied = mixed.join(copies, ["anchor", "content"], "left_semi")
     contents = stored(_contents(texts.join(asked, "doc_id").select("doc_id", "text", "spans")), "contents")
     crowded = stored(groups.groupBy("anchor").count().where(F.col("count") > index_contents).select("anchor"), "crowded_anchors")
     place = F.pmod(F.xxhash64("anchor"), F.lit((size or 0) // INDEX_BYTES + 1))
