@@ -33,8 +33,8 @@ def words_of(text: Column) -> Column:
 def _with_fingerprints(texts: DataFrame, keys: list[str], short: list[int]) -> DataFrame:
     """``keys`` and ``fingerprint`` of every text; ``short`` asks for all strings of these many
     words as well, each step a column of its own so that it is worked out once."""
-    hashed = texts.select(*keys, F.transform(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), GAP), ""),
-                                             lambda w: F.xxhash64(w)).alias("h"))
+    hashed = texts.select(*keys, F.transform(F.array_remove(F.split(F.coalesce("text", F.lit("")), GAP), ""),
+                                             lambda w: F.xxhash64(F.lower(w))).alias("h"))
     grams = hashed.select(*keys, "h", F.transform("h", lambda x, i: F.xxhash64(
         x, *[F.get("h", i + k) for k in range(1, GRAM)])).alias("least"))
     for step in (1, 2, 4):  # the least of 2, 4, 8 neighbours
