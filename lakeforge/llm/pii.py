@@ -30,8 +30,6 @@ KEY = (r"AKIA[0-9A-Z]{16}|[0-9a-f]{32,128}"
 NUMBER_ENDS = r"(?![\w@]|[.-]\d)"
 FOUND = (rf"(?<![\w.%+-]){MAIL}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{CARD}"
          rf"|{PHONE}){NUMBER_ENDS}|(?<!\w)(?:{KEY})(?!\w)")
-#: Texts that this does not find hold nothing that the full pattern finds.
-HINT = r"@|\d\d|(?i:passw|secret|token|api_?key)"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -160,8 +158,8 @@ def pseudonymise(docs: DataFrame, secret: str | None = None, column: str = "text
     """
     secret = secret or secrets.token_hex(32)
     text = F.col(f"`{column}`")
-    pair = F.when(text.rlike(HINT), F.struct(F.split(text, FOUND, -1).alias("between"),
-                                             F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)).alias("found")))
+    pair = F.struct(F.split(text, FOUND, -1).alias("between"),
+                    F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)).alias("found"))
     kept = [c for c in docs.columns if c != "n_replaced"]
     found = docs.select(*[F.col(f"`{c}`") for c in kept], pair.alias("__pair"))
     renewed = F.transform(F.col("__pair.found"), lambda v: pseudonym(v, secret))
