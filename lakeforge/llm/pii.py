@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 DIGITS, LOWER, UPPER, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef"
-CARD = r"\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}"
-PHONE = (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}"
+CARD = r"\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{6}\k<gap>\d{4,5})"
+PHONE = (r"\+[1-9](?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?\d){7,14}"
+         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}"
          r"|\d{3}-\d{3}-\d{4}|\d{3}-\d{2}-\d{4}")
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
-DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d(?<dot>[./])[01]\d\k<dot>(?:19|20)\d\d"
+DATE = (r"(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d(?<dot>[./])[01]\d\k<dot>(?:19|20)\d\d"
+        r"|[01]\d/[0-3]\d/(?:19|20)\d\d")
+#: Country codes of phone numbers; none begins another one.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2}(?!\d))"
 MAIL = r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 KEY = (r"AKIA[0-9A-Z]{16}|[0-9a-f]{32,128}"
        r"|(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_/+-]{8,128}")
@@ -122,12 +126,31 @@ def _address(value: Column, secret: str) -> Column:
 
 
 def _date(value: Column, secret: str) -> Column:
-    """Dates from 1900-01-01 on for 73,000 days are permuted; impossible dates stay."""
-    out = value
+    """Dates from 1900-01-01 on for 73,000 days are permuted; impossible dates stay.
+
+    Dates with slashes have the day first where that is possible.  The others, with the month
+    first, move among themselves, so that none meets a date that is read the other way.
+    """
+    first = F.lit("1900-01-01").cast("date")
+
+    def day_of(form: str) -> Column:
+        return F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first)
+
+    def moved(day: Column) -> Column:
+        return permute_number(day, secret, "date", 250, 292)
+
+    def written(day: Column, form: str) -> Column:
+        return F.date_format(F.date_add(first, day.cast("int")), form)
+
+    def onward(day: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(F.date_add(first, day.cast("int"))) > 12, day).otherwise(moved(day))
+
+    month_first = day_of("MM/dd/yyyy")
+    out = F.when(value.rlike(r"^\d\d/") & month_first.between(0, 72_999), written(
+        F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved(month_first), onward), "MM/dd/yyyy")).otherwise(value)
     for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d/", "dd/MM/yyyy"), (r"^\d\d\.", "dd.MM.yyyy")):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit("1900-01-01").cast("date"))
-        renewed = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), permute_number(day, secret, "date", 250, 292).cast("int")), form)
-        out = F.when(value.rlike(shape) & day.between(0, 72_999), renewed).otherwise(out)
+        day = day_of(form)
+        out = F.when(value.rlike(shape) & day.between(0, 72_999), written(moved(day), form)).otherwise(out)
     return out
 
 
@@ -140,7 +163,7 @@ def pseudonym(value: Column, secret: str) -> Column:
     keyed = F.concat(lead, F.when(tail.rlike("^[0-9a-f]+$"), permute_text(tail, secret, "hex", (HEX,))).when(
         tail.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substring(tail, F.lit(5), F.length(tail)), secret, "key", (UPPER, DIGITS)))
     ).otherwise(permute_text(tail, secret, "key", (LOWER, UPPER, DIGITS))))
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     number = F.concat(country, _spread(permute_text(F.regexp_replace(rest, r"\D", ""), secret, "phone", (DIGITS,)), rest))
     return (F.when(at > 0, mail).when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, secret))
