@@ -3,8 +3,9 @@
 Vectors of unit length are cut in halves, each with a codebook of its own; the pairs of
 centroids form a fine grid of cells out of two small codebooks.  Every vector visits the cells
 nearest to it, in order of the summed distances of its halves (multi-sequence traversal), as
-many as it takes to reach the target recall on vectors moved to just inside the threshold or
-on true neighbours in the sample.  All candidates are then compared exactly.
+far as it takes to reach the target recall both on vectors moved to the threshold itself and on
+true neighbours in the sample.  A pair meets if either vector visits the cell of the other.  All
+candidates are then compared exactly.
 
 Equal vectors count as one with a number of copies.  Codebooks are fitted on a sample of at
 most about ``sample_rows`` vectors; every vector is indexed and searched.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from lakeforge.llm.common import bounded_sample, stored
 from lakeforge.llm.components import Forest, connected_components
 
-CELL_VECTORS = 64
+#: Large cells: a vector is copied to each cell that it visits, which costs more than comparing it.
+CELL_VECTORS = 1024
 MEMBER_CHUNK, QUERY_CHUNK = 2000, 4000
 
 
@@ -48,11 +50,13 @@ def squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (rows * rows).sum(axis=1)[:, None] - 2 * rows @ centres.T + (centres * centres).sum(axis=1)
 
 
-def nearest_cells(one: np.ndarray, two: np.ndarray, cells: int) -> list[int]:
-    """The ``cells`` nearest grid cells for the distances of both halves, nearest first."""
+def nearest_cells(one: np.ndarray, two: np.ndarray, reach: float) -> list[int]:
+    """The grid cells up to ``reach`` further away than the nearest one, for the distances of both
+    halves, nearest first."""
     a, b = np.argsort(one, kind="stable"), np.argsort(two, kind="stable")
-    queue, out = [(one[a[0]] + two[b[0]], 0, 0)], []
-    while queue and len(out) < cells:
+    nearest = one[a[0]] + two[b[0]]
+    queue, out = [(nearest, 0, 0)], []
+    while queue and queue[0][0] <= nearest + reach:
         _, i, j = heapq.heappop(queue)
         out.append(int(a[i]) * len(two) + int(b[j]))
         if j + 1 < len(b):  # each cell is reached once: along its row, rows along the first column
@@ -63,39 +67,39 @@ def nearest_cells(one: np.ndarray, two: np.ndarray, cells: int) -> list[int]:
 
 
 class MultiIndex:
-    """Two codebooks and the number of cells to visit for the target recall."""
+    """Two codebooks and how far vectors look beyond their nearest cell for the target recall."""
 
     def __init__(self, sample: np.ndarray, vectors: int, threshold: float, recall: float) -> None:
         self.half = sample.shape[1] // 2
         size = int(np.clip(np.ceil(np.sqrt(vectors / CELL_VECTORS)), 1, 1024))
         self.books = [fit_codebook(part, size) for part in (sample[:, :self.half], sample[:, self.half:])]
-        self.visits = self._needed_visits(sample[:2000], sample, threshold, recall)
+        self.reach = self._needed_reach(sample[:2000], sample, threshold, recall)
 
     def distances(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return squared_distances(rows[:, :self.half], self.books[0]), squared_distances(rows[:, self.half:], self.books[1])
 
-    def _needed_visits(self, asked: np.ndarray, sample: np.ndarray, threshold: float, recall: float) -> int:
+    def _needed_reach(self, asked: np.ndarray, sample: np.ndarray, threshold: float, recall: float) -> float:
         similar = asked @ sample.T
         similar[np.arange(len(asked)), np.arange(len(asked))] = -1
         q, x = np.nonzero(similar >= threshold)
-        near = sample[x]
-        if len(q) < 300:  # too few true neighbours: move vectors halfway to the threshold
-            q = np.arange(len(asked))
-            noise = np.random.default_rng(9).normal(size=asked.shape)
-            noise = unit(noise - (noise * asked).sum(axis=1, keepdims=True) * asked)
-            c = (1 + threshold) / 2
-            near = c * asked + np.sqrt(1 - c * c) * noise
         pick = np.random.default_rng(2).permutation(len(q))[:5000]
-        q, near = q[pick], near[pick]
-        one, two = self.distances(asked)
-        home_one, home_two = (d.argmin(axis=1) for d in self.distances(near))
-        own = one[q, home_one] + two[q, home_two]
-        before = np.array([(one[k][:, None] + two[k][None, :] <= d).sum() for k, d in zip(q, own)])
-        return int(np.quantile(before, recall, method="higher")) if len(before) else 1
+        noise = np.random.default_rng(9).normal(size=asked.shape)
+        noise = unit(noise - (noise * asked).sum(axis=1, keepdims=True) * asked)
+        moved = threshold * asked + np.sqrt(1 - threshold * threshold) * noise
+        return max(self._reach_between(asked, moved, recall), self._reach_between(asked[q[pick]], sample[x[pick]], recall))
+
+    def _reach_between(self, rows: np.ndarray, near: np.ndarray, recall: float) -> float:
+        """The reach at which that share of ``rows`` meet the vector beside them in ``near``."""
+        if not len(rows):
+            return 0.0
+        k = np.arange(len(rows))
+        here, there = self.distances(rows), self.distances(near)
+        beyond = [sum(d[k, e.argmin(axis=1)] - d.min(axis=1) for d, e in zip(a, b)) for a, b in ((here, there), (there, here))]
+        return float(np.quantile(np.minimum(*beyond), recall, method="higher"))
 
     def cells(self, rows: np.ndarray) -> list[list[int]]:
         one, two = self.distances(rows)
-        return [nearest_cells(a, b, self.visits) for a, b in zip(one, two)]
+        return [nearest_cells(a, b, self.reach) for a, b in zip(one, two)]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
