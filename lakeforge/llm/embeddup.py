@@ -7,8 +7,9 @@ far as it takes to reach the target recall both on vectors moved to the threshol
 true neighbours in the sample.  A pair meets if either vector visits the cell of the other.  All
 candidates are then compared exactly.
 
-Equal vectors count as one with a number of copies.  Codebooks are fitted on a sample of at
-most about ``sample_rows`` vectors; every vector is indexed and searched.
+Equal vectors count as one with a number of copies.  Vectors of each length have codebooks and
+cells of their own, fitted on a sample of at most about ``sample_rows`` vectors; every vector is
+indexed and searched.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,28 +147,38 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
 
     Vectors with a cosine of at least ``threshold`` are linked; n_links counts the other vectors
     linked directly, component_id is the smallest vec_id reachable by links, and kept marks the
-    row that has it.  Vectors that are null, empty or zero, or hold a null or non-finite
-    component, link with nothing; so do those whose length is not the most common one.
+    row that has it.  Only vectors of the same length are compared.  Those that are null, empty or
+    zero, or hold a null or non-finite component, link with nothing.
     """
     value = F.col("embedding")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where((F.size(value) > 1) & finite & F.exists(value, lambda x: x != 0))
-    plain = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if usual is None:
-        return plain.withColumn("kept", F.lit(True))
+    usable = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
+    rest = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     digest = [F.xxhash64(F.lit(k), "embedding").alias(f"digest{k}") for k in (1, 2)]
-    keyed = usable.where(F.size("embedding") == usual["size"]).select("vec_id", "embedding", *digest)
+    keyed = vectors.where(usable).select("vec_id", "embedding", *digest)
     reps = stored(keyed.groupBy("digest1", "digest2").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"),
                                                          F.first("embedding").alias("vector")), "distinct_vectors")
-    sample = unit(_matrix(bounded_sample(reps.select("rep", "vector"), "rep", sample_rows).orderBy("rep").toArrow()["vector"]))
-    index = vectors.sparkSession.sparkContext.broadcast(MultiIndex(sample, reps.count(), threshold, recall))
+    indexes: dict[int, tuple[int, MultiIndex | None]] = {}  # by length: the first cell, and the index if there are more
+    cells = 0
+    for length, count in sorted(reps.groupBy(F.size("vector")).count().collect()):
+        index = None
+        if count > CELL_VECTORS and length > 1:
+            alike = reps.where(F.size("vector") == length).select("rep", "vector")
+            sample = unit(_matrix(bounded_sample(alike, "rep", sample_rows).orderBy("rep").toArrow()["vector"]))
+            index = MultiIndex(sample, count, threshold, recall)
+        indexes[length] = cells, index
+        cells += len(index.books[0]) * len(index.books[1]) if index else 1
+    shared = vectors.sparkSession.sparkContext.broadcast(indexes)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(
-                    index.value.cells(unit(_matrix(batch.column(2)))), pa.list_(pa.int32()))], ["rep", "copies", "vector", "cells"])
+            lengths = pc.list_value_length(batch.column(2))
+            for length in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, length))
+                first, index = shared.value[length]
+                near = index.cells(unit(_matrix(part.column(2)))) if index else [[0]] * part.num_rows
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(
+                    [[first + c for c in row] for row in near], pa.list_(pa.int32()))], ["rep", "copies", "vector", "cells"])
 
     kind = reps.schema["vector"].dataType.simpleString()
     placed = stored(reps.select("rep", "copies", "vector").mapInArrow(
@@ -193,7 +205,4 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
         "digest1", "digest2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "rep").alias("component_id")), "vector_classes")
     linked = keyed.join(named, ["digest1", "digest2"]).select("vec_id", "n_links", "component_id")
-    rest = vectors.select("vec_id", (F.coalesce(F.size("embedding"), F.lit(-1)) != usual["size"]).alias("odd"), "embedding").where(
-        F.col("odd") | ~F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False)))
-    rest = rest.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(rest).withColumn("kept", F.col("vec_id") == F.col("component_id"))
