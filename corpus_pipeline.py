@@ -19,14 +19,14 @@ from lakeforge.llm.pii import pseudonymise
 from lakeforge.llm.queries import tokenizer_file
 from lakeforge.sources.tables import read_table
 
-#: A document whose likeliest language is less likely than this is in none of the known ones.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or letters or in no known language; fill in missing ``lang``."""
+    """Drop documents without text or letters; fill in missing ``lang``.
+
+    Short and mixed texts stay, however unsure their likeliest language is.
+    """
     found = identify_language(docs, fold("doc_id", 3) != 1)
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    known = found.where(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
