@@ -38,8 +38,8 @@ def term_counts(text: str | None) -> Counter:
     return counts
 
 
-def telling_terms(examples: DataFrame, max_terms: int, min_lift: float = 2.0, min_chi2: float = 25.0) -> list[str]:
-    """The terms of ``examples`` (text, label) that depend most on the label, by chi-square."""
+def telling_terms(examples: DataFrame, min_lift: float = 2.0, min_chi2: float = 25.0) -> list[str]:
+    """All terms of ``examples`` (text, label) that depend on the label, by chi-square."""
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
@@ -61,7 +61,7 @@ def telling_terms(examples: DataFrame, max_terms: int, min_lift: float = 2.0, mi
     return [r["term"] for r in examples.select("text", "label").mapInArrow(presence, "term string, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .withColumn("chi2", chi2).where((F.col("chi2") >= min_chi2) & (lift >= min_lift))
-            .orderBy(F.desc("chi2"), "term").limit(max_terms).collect()]
+            .orderBy(F.desc("chi2"), "term").collect()]
 
 
 def document_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
@@ -93,11 +93,17 @@ class ExampleIndex:
         vectors = [v for v in vectors if len(v[0][0])]  # alike examples side by side: tight bounds
         self.ids = np.array([i for _, _, i in vectors], np.int64)
         self.labels = np.array([y for _, y, _ in vectors], np.float64)
-        blocks = -(-len(vectors) // BLOCK)
-        self.weights = np.zeros((len(terms), blocks * BLOCK), np.float32)
-        for k, ((at, value), _, _) in enumerate(vectors):
-            self.weights[at, k] = value
-        self.most = self.weights.reshape(len(terms), blocks, BLOCK).max(axis=2)
+        self.vectors = [v for v, _, _ in vectors]
+        self.blocks: list[tuple[np.ndarray, np.ndarray]] = []  # the terms of each block and their weights
+        self.most = np.zeros((len(terms), -(-len(vectors) // BLOCK)), np.float32)
+        for start in range(0, len(vectors), BLOCK):
+            part = self.vectors[start:start + BLOCK]
+            here = np.unique(np.concatenate([at for at, _ in part]))
+            weights = np.zeros((len(here), BLOCK), np.float32)
+            for k, (at, value) in enumerate(part):
+                weights[np.searchsorted(here, at), k] = value
+            self.most[here, len(self.blocks)] = weights.max(axis=1)
+            self.blocks.append((here, weights))
         self.scale = (1.0, 0.0)
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +120,10 @@ class ExampleIndex:
             if bounds[block] <= 0 or len(near) >= k and bounds[block] < near[-1]:
                 break
             here = np.arange(block * BLOCK, (block + 1) * BLOCK)
-            similar = value @ self.weights[at, here[0]:here[-1] + 1]
+            terms, weights = self.blocks[block]
+            row = np.minimum(np.searchsorted(terms, at), len(terms) - 1)
+            shared = terms[row] == at
+            similar = value[shared] @ weights[row[shared]]
             good = (similar > 0) & (here != leave_out)
             places, near = np.r_[places, here[good]], np.r_[near, similar[good]]
             order = np.lexsort((places, -near))[:k]
@@ -130,8 +139,7 @@ class ExampleIndex:
 
     def calibrate(self, k: int) -> None:
         """Fit scale and shift of the log-odds on each example's vote by the other ones."""
-        votes = np.array([self.vote(*self.nearest(at := np.flatnonzero(self.weights[:, j]), self.weights[at, j], k, j))
-                          for j in range(len(self.labels))])
+        votes = np.array([self.vote(*self.nearest(at, value, k, j)) for j, (at, value) in enumerate(self.vectors)])
         a, b = 1.0, 0.0
         for _ in range(50 if len(votes) else 0):  # Newton steps with a weak pull to scale 1, shift 0
             p = 1 / (1 + np.exp(-np.clip(a * votes + b, -30, 30)))
@@ -154,7 +162,7 @@ class ExampleIndex:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", trainable: Column | None = None,
-                   sample_rows: int = 8000, max_terms: int = 1000, neighbours: int = 15) -> DataFrame:
+                   sample_rows: int = 8000, neighbours: int = 15) -> DataFrame:
     """Add ``score`` (probability of label 1) and ``evidence`` (nearest labelled examples with
     similarity and label) to every row of ``docs`` (doc_id, text).
 
@@ -168,7 +176,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", tra
         usable = usable.where(trainable)
     chosen = bounded_sample(usable.dropDuplicates(["doc_id"]), "doc_id", sample_rows)
     examples = stored(docs.select("doc_id", "text").join(maybe_broadcast(chosen, 2 * sample_rows), "doc_id"), "examples")
-    terms = telling_terms(examples, max_terms)
+    terms = telling_terms(examples)
     df = document_frequencies(docs, terms)
     idf = np.log((1 + df[-1]) / (1 + df[:-1])) + 1
     known = set(terms)
