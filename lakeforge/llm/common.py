@@ -49,3 +49,12 @@ def segments(text: str, size: int = 1 << 20) -> Iterator[str]:
         yield text[start:cut]
         start = cut
     yield text[start:] if start else text
+
+
+def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
+    """Add ``whole``: the components of ``embedding``, times ``scale``, rounded down.  Vectors that are
+    null or hold a null or non-finite component, or one of 2**26 or more after scaling, are left out."""
+    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    within = F.forall(F.col("__scaled"), lambda x: F.coalesce(F.abs(x) < (1 << 26), F.lit(False)))
+    return (vectors.drop("whole").withColumn("__scaled", scaled).where(within)
+            .withColumn("whole", F.transform("__scaled", lambda x: F.floor(x).cast("int"))).drop("__scaled"))

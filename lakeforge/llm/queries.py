@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.clustering import cluster_vectors
 from lakeforge.llm.common import fold
 from lakeforge.llm.decontaminate import find_contamination
 from lakeforge.llm.embeddup import link_embeddings
 from lakeforge.llm.langid import identify_language
+from lakeforge.llm.linedup import drop_repeated_lines
 from lakeforge.llm.neardup import near_duplicates
 from lakeforge.llm.packing import pack_documents
 from lakeforge.llm.pii import pseudonymise
@@ -104,3 +106,16 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that repeat in the corpus."""
     left = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that a document with a smaller id holds."""
+    left = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among eight, with the spread of the clusters."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
