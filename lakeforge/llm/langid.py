@@ -5,8 +5,8 @@ one to three characters).  It is trained online with follow-the-regularised-lead
 elastic-net penalties, which leaves most weights at exactly zero, and its probabilities
 are calibrated afterwards by a temperature.
 
-Document frequencies come from every document.  Only the weights are fitted on a sample
-of labelled rows, of at most about ``sample_rows``.  The model has a fixed size, so that
+Document frequencies come from every labelled document that may be learned from.  The weights
+are fitted on a sample of them, of at most about ``sample_rows``.  The model has a fixed size, so that
 it is sent to the tasks whole and scoring needs no shuffle.
 """
 
@@ -135,11 +135,11 @@ def identify_language(docs: DataFrame, trainable: Column | None = None, label: s
     row is labelled.  ``score`` is the calibrated probability of the predicted language.
     Columns of ``docs`` named like the two new ones are replaced.
     """
-    df, total = _document_frequencies(docs)
-    idf = np.log((1 + total) / (1 + df)).astype(np.float32) + 1
     labelled = docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
     if trainable is not None:
         labelled = labelled.where(trainable)
+    df, total = _document_frequencies(labelled)
+    idf = np.log((1 + total) / (1 + df)).astype(np.float32) + 1
     key = "__row_key"
     keyed = labelled.select("text", label, F.xxhash64("text", label, *([] if "doc_id" not in docs.columns
                                                                        else ["doc_id"])).alias(key))

@@ -14,6 +14,8 @@ one by one.  Each piece then finds its place by its length and its rank among eq
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -29,11 +31,21 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 def load_encoding(path: str):
-    """The byte-level BPE encoding of a file of base64 tokens and their ranks."""
+    """The byte-level BPE encoding of a file of base64 tokens and their ranks.  Added tokens, such as
+    end marks, come from the .json file of the same name, if there is one."""
     import tiktoken
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    described, added = os.path.splitext(path)[0] + ".json", {}
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(encoding, text: str | None) -> list[int]:
+    """Ids of a text; the string of an added token becomes that token."""
+    return encoding.encode(text or "", allowed_special="all")
 
 
 def cut_lengths(length: int, capacity: int) -> list[int]:
@@ -52,7 +64,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         for batch in batches:
             rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*token_ids(encoding, text.as_py()), end_id], "<u4")
                 start = 0
                 for piece, length in enumerate(cut_lengths(len(ids), capacity)):
                     part = ids[start:start + length]

@@ -2,7 +2,7 @@
 
 Card numbers (with a valid check digit), phone and social-security numbers, IP addresses,
 dates, mail addresses and access keys are found and replaced by values of the same format.
-Each replacement is a keyed permutation of its format (a Feistel network with SHA-256 as
+Each replacement is a keyed permutation of its format (a Feistel network with SHA-512 as
 round function), so that equal values stay equal across all documents and different ones
 stay different, while nobody without the secret can tell the original.
 
@@ -28,9 +28,11 @@ DATE = (r"(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d(?<dot>[./])[01]\d\k<dot>(?:19|20)
         r"|[01]\d/[0-3]\d/(?:19|20)\d\d")
 #: Country codes of phone numbers; none begins another one.
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2}(?!\d))"
-MAIL = r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-KEY = (r"AKIA[0-9A-Z]{16}|[0-9a-f]{32,128}"
-       r"|(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_/+-]{8,128}")
+#: The group repeats 126 times at most, as a domain has no more labels; without a limit, a long
+#: run of labels would exhaust the stack of the regular-expression engine.
+MAIL = r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,}"
+KEY = (r"AKIA[0-9A-Z]{16}|[0-9a-f]{32,}"
+       r"|(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_/+.-]{7,}[A-Za-z0-9_/+-]")
 NUMBER_ENDS = r"(?![\w@]|[.-]\d)"
 FOUND = (rf"(?<![\w.%+-]){MAIL}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{CARD}"
          rf"|{PHONE}){NUMBER_ENDS}|(?<!\w)(?:{KEY})(?!\w)")
@@ -41,16 +43,22 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _noise(secret: str, kind: str, round_: Column, half: Column) -> Column:
+def _digits(secret: Column, *given: Column) -> Column:
     """128 keyed hexadecimal digits that depend on everything given."""
-    return F.sha2(F.concat_ws("|", F.lit(secret), F.lit(kind), round_.cast("string"), half.cast("string")).cast("binary"), 512)
+    return F.sha2(F.concat_ws("|", secret, *[g.cast("string") for g in given]).cast("binary"), 512)
+
+
+def _noise(secret: Column, kind: str, round_: Column, half: Column, length: Column) -> Column:
+    """Keyed noise for ``length`` characters, 60 to each element."""
+    return _let(_digits(secret, F.lit(kind), round_, half), lambda seed: F.transform(
+        F.sequence(F.lit(0), F.floor(length / 60).cast("int")), lambda k: _digits(secret, seed, k)))
 
 
 def _byte(noise: Column, at: Column) -> Column:
-    return F.conv(F.substring(noise, F.pmod(at, F.lit(60)) * 2 + 1, F.lit(4)), 16, 10).cast("int")
+    return F.conv(F.substring(F.get(noise, F.floor(at / 60).cast("int")), at % 60 * 2 + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def permute_text(value: Column, secret: str, kind: str, alphabets: tuple[str, ...]) -> Column:
+def permute_text(value: Column, secret: Column, kind: str, alphabets: tuple[str, ...]) -> Column:
     """Permute a string: each character moves within the alphabet it belongs to; characters of
     none stay.  One half is shifted by noise from the other, in turn."""
     def shifted(half: Column, drawn: Column) -> Column:
@@ -68,8 +76,8 @@ def permute_text(value: Column, secret: str, kind: str, alphabets: tuple[str, ..
 
     def step(halves: Column, r: Column) -> Column:
         left, right = halves["left"], halves["right"]
-        return F.when(r % 2 == 0, F.struct(shifted(left, _noise(secret, kind, r, right)).alias("left"), right.alias("right"))
-                      ).otherwise(F.struct(left.alias("left"), shifted(right, _noise(secret, kind, r, left)).alias("right")))
+        return F.when(r % 2 == 0, F.struct(shifted(left, _noise(secret, kind, r, right, F.length(left))).alias("left"), right.alias("right"))
+                      ).otherwise(F.struct(left.alias("left"), shifted(right, _noise(secret, kind, r, left, F.length(right))).alias("right")))
 
     cut = F.floor(F.length(value) / 2).cast("int")
     start = F.struct(F.substring(value, F.lit(1), cut).alias("left"),
@@ -77,10 +85,10 @@ def permute_text(value: Column, secret: str, kind: str, alphabets: tuple[str, ..
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda h: F.concat(h["left"], h["right"]))
 
 
-def permute_number(value: Column, secret: str, kind: str, rows: int, columns: int) -> Column:
+def permute_number(value: Column, secret: Column, kind: str, rows: int, columns: int) -> Column:
     """Permute a whole number from 0 to ``rows * columns`` - 1."""
     def drawn(r: Column, half: Column) -> Column:
-        return F.conv(F.substring(_noise(secret, kind, r, half), 1, 12), 16, 10).cast("long")
+        return F.conv(F.substring(_digits(secret, F.lit(kind), r, half), 1, 12), 16, 10).cast("long")
 
     def step(x: Column, r: Column) -> Column:
         return F.when(r % 2 == 0, F.struct(((x["a"] + drawn(r, x["b"])) % rows).alias("a"), x["b"].alias("b"))
@@ -110,14 +118,14 @@ def _placed(digits: Column, form: Column) -> Column:
     return F.array_join(F.transform(F.split(form, ""), place), "")
 
 
-def _card(value: Column, secret: str) -> Column:
+def _card(value: Column, secret: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), secret, "card", (DIGITS,))
     renewed = _let(body, lambda b: F.concat(b, ((10 - _check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
     return F.when(_check_sum(digits) % 10 == 0, _spread(renewed, value)).otherwise(value)
 
 
-def _address(value: Column, secret: str) -> Column:
+def _address(value: Column, secret: Column) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda a, o: a * 256 + o)
     renewed = _let(permute_number(number, secret, "address", 1 << 16, 1 << 16), lambda n: F.concat_ws(
@@ -125,7 +133,7 @@ def _address(value: Column, secret: str) -> Column:
     return F.when(F.array_max(octets) <= 255, renewed).otherwise(value)
 
 
-def _date(value: Column, secret: str) -> Column:
+def _date(value: Column, secret: Column) -> Column:
     """Dates from 1900-01-01 on for 73,000 days are permuted; impossible dates stay.
 
     Dates with slashes have the day first where that is possible.  The others, with the month
@@ -154,7 +162,7 @@ def _date(value: Column, secret: str) -> Column:
     return out
 
 
-def pseudonym(value: Column, secret: str) -> Column:
+def pseudonym(value: Column, secret: Column) -> Column:
     """The pseudonym of one found value, by its format; values that fail validation stay."""
     at = F.instr(value, "@")
     mail = F.concat(permute_text(F.substring(value, F.lit(1), at - 1), secret, "mail", (LOWER, UPPER, DIGITS)),
@@ -179,13 +187,14 @@ def pseudonymise(docs: DataFrame, secret: str | None = None, column: str = "text
     runs; without one, a new random secret is drawn and forgotten.  Null texts stay null with 0
     replacements; every other column stays as it is (an existing ``n_replaced`` is replaced).
     """
-    secret = secret or secrets.token_hex(32)
+    # The secret travels as data: as a literal it would stand in the plan, for all to read.
+    key = docs.sparkSession.createDataFrame([(secret or secrets.token_hex(32),)], "key string").scalar()
     text = F.col(f"`{column}`")
     pair = F.struct(F.split(text, FOUND, -1).alias("between"),
                     F.regexp_extract_all(text, F.lit(FOUND), F.lit(0)).alias("found"))
     kept = [c for c in docs.columns if c != "n_replaced"]
-    found = docs.select(*[F.col(f"`{c}`") for c in kept], pair.alias("__pair"))
-    renewed = F.transform(F.col("__pair.found"), lambda v: pseudonym(v, secret))
+    found = docs.select(*[F.col(f"`{c}`") for c in kept], pair.alias("__pair"), key.alias("__key"))
+    renewed = F.transform(F.col("__pair.found"), lambda v: pseudonym(v, F.col("__key")))
     found = found.withColumn("__new", F.when(F.size("__pair.found") > 0, renewed))
     joined = F.array_join(F.zip_with("__pair.between", "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with("__pair.found", "__new", lambda a, b: a != b), lambda x: x))

@@ -97,12 +97,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", tr
                   sample_rows: int = 5000) -> DataFrame:
     """Add ``score``, the probability that a document's ``label`` is 1, to every row of ``docs``.
 
-    ``labels`` has ``doc_id`` and the label (0 or 1; null rows are left out).  The classifier
+    ``labels`` has ``doc_id`` and the label (0 or 1; rows with any other are left out).  The classifier
     is fitted on at most about ``sample_rows`` of those that ``trainable`` selects, and every
     document is scored over its whole text.  Empty and null texts, having no features, get the
     share of label 1 in the sample (0.5 without labels).  An existing column ``score`` is replaced.
     """
-    usable = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("__label"))
+    usable = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("__label"))
     if trainable is not None:
         usable = usable.where(trainable)
     chosen = bounded_sample(usable.dropDuplicates(["doc_id"]), "doc_id", sample_rows)
