@@ -25,6 +25,17 @@ def incremental_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
 
 
+class RepeatedKeyError(ValueError):
+    """A batch holds a key more than once."""
+
+
+def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
+    """Raise :class:`RepeatedKeyError` if two rows of ``batch`` share all ``keys`` (nulls equal)."""
+    repeated = batch.groupBy(*keys).count().where("count > 1").select(*keys).limit(3).collect()
+    if repeated:
+        raise RepeatedKeyError(f"repeated keys in the batch, such as {[tuple(r) for r in repeated]}")
+
+
 def sync_delta(curated: DataFrame, replica: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Curated rows that a replica lacks (``insert``) or holds with any other value
     (``update``, nulls equal).  Unchanged rows are left out."""

@@ -2,30 +2,34 @@
 its load type, and one table's failure does not stop the others.
 
 Per table: extract (rows since the aligned watermark and before ``as_of`` for watermarked
-tables, everything otherwise), land the raw rows unchanged for the batch, standardize to
-bronze, gate on the primary key, and build silver by the table's load type:
+tables, everything otherwise), land the raw rows unchanged for the batch, gate them, standardize
+to bronze, and bring silver up to date by the table's load type:
 
 - ``full``: bronze replaces the previous copy;
-- ``incremental``: keyed merge of bronze into the previous silver (batch rows win);
-- ``scd1``: newest version per key over previous silver and bronze;
-- ``scd2``: validity history rebuilt for the keys the batch touched;
-- ``cdc``: newest change per key with tombstones, live rows published.
+- ``incremental``: the rows of the batch replace those that share their key;
+- ``scd1`` and ``cdc``: newest version per key, deletes kept as flagged rows;
+- ``scd2``: validity history, rebuilt for the keys the batch touched from all their changes.
 
-Watermarks advance only for tables whose silver was written.
+Silver tables are stored by buckets of their key, of which a batch rewrites only those it
+touches.  New silver data becomes visible for all tables together, in one step after all
+writes; a failed table keeps its previous data and watermark, and its rows come again with the
+next batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.timestamps import ntz
-from lakeforge.operators import cdc, merge, quality, scd, standardize
+from lakeforge.operators import merge, quality, standardize
 from lakeforge.operators.latest import newest_per_key
 from lakeforge.plans import control as ctl
+from lakeforge.plans.snapshots import Snapshot, TableStore, merge_batch, merge_history
 from lakeforge.plans.watermark import truncate
 
 # Bronze standardization per source table; other tables land unchanged.
@@ -35,6 +39,7 @@ STANDARDIZERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "merchants": lambda df: standardize.standardize_accounts(df, "seller"),
 }
 BOOKKEEPING = {"updated_at", "is_deleted", "ingested_at", "change_seq"}
+HISTORY_KEY = "_key"
 SUMMARY = ("table_name string, load_type string, status string, raw_rows bigint, silver_rows bigint, "
            "error string")
 
@@ -51,65 +56,83 @@ def extract_batch(source: DataFrame, spec: ctl.ExtractSpec, as_of: dt.datetime)
     return source.where(cond)
 
 
-def build_silver(bronze: DataFrame, previous: DataFrame | None, spec: ctl.ExtractSpec) -> DataFrame:
-    keys = spec.keys
+def update_silver(silver: TableStore, bronze: DataFrame, spec: ctl.ExtractSpec) -> dict[str, Snapshot]:
+    """Write what a batch changes in a silver table; returns the snapshots to publish."""
+    keys, table = spec.keys, spec.table_name
     version = [c for c in ("updated_at", "change_seq", "ingested_at") if c in bronze.columns]
     kind = (spec.load_type or "full").lower()
     if kind == "full" or not keys:
-        return bronze
+        return {table: silver.write(bronze, table)}
     if kind == "incremental":
-        # Repeated keys in one batch collapse to one row, preferring filled values.
-        batch = newest_per_key(bronze, keys, [c for c in bronze.columns if c not in keys])
-        target = previous if previous is not None else batch.limit(0)
-        return merge.incremental_merge(target, batch.select(*bronze.columns), keys, "merge")
-    if kind == "scd1":
-        rows = bronze if previous is None else previous.unionByName(bronze.select(*previous.columns))
-        return scd.scd1_current(rows, keys, version or keys)
+        # Repeated keys in one batch collapse to their newest row, preferring filled values.
+        batch = newest_per_key(bronze, keys, version + [c for c in bronze.columns if c not in [*keys, *version]])
+        return {table: merge_batch(silver, table, batch.select(*bronze.columns), keys,
+                                   lambda stored, new: merge.incremental_merge(stored, new, keys, "merge"))}
+    if kind in ("scd1", "cdc"):
+        return {table: merge_batch(silver, table, bronze, keys, lambda stored, new: newest_per_key(
+            stored.unionByName(new), keys, version or bronze.columns))}
     if kind == "scd2":
         tracked = [c for c in bronze.columns if c not in BOOKKEEPING and c not in keys]
-        return scd.scd2_history(bronze, keys[0], tracked, "updated_at", "ingested_at", "is_deleted")
-    if kind == "cdc":
-        state = cdc.cdc_state(bronze, keys[0], version)
-        if previous is not None:
-            state = cdc.cdc_merge(previous, state, keys[0], version)
-        return state
+        # The key of a history is one column; several key columns travel as a struct.
+        keyed = bronze.withColumn(HISTORY_KEY, F.struct(*keys)).drop(*keys)
+        return merge_history(silver, table, keyed, HISTORY_KEY, tracked, "updated_at", "ingested_at", "is_deleted")
     raise ValueError(f"unknown load type {spec.load_type!r}")
 
 
+def silver_table(silver: TableStore, table: str) -> DataFrame:
+    """The published rows of a silver table, with the key columns of histories side by side."""
+    rows = silver.table(table)
+    if HISTORY_KEY in rows.columns:
+        return rows.select(f"{HISTORY_KEY}.*", *[c for c in rows.columns if c != HISTORY_KEY])
+    return rows
+
+
 def load_tables(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl.ControlStore,
                 batch_id: str, as_of: dt.datetime, root: str,
-                previous_silver: Callable[[str], DataFrame | None] | None = None) -> DataFrame:
-    """Load every control-table source for one batch; returns a summary row per table."""
+                suites: Mapping[str, Sequence[quality.Check]] | None = None, parallel_tables: int = 4) -> DataFrame:
+    """Load every control-table source for one batch; returns a summary row per table.
+
+    The checks of a table's suite, and that its key is never null, are counted while the raw rows
+    are written; a table that fails one is not loaded.  Silver tables stand in ``<root>/silver``.
+    """
     control = store.current()
-    summary = []
-    landed_marks = []
-    for spec in ctl.specs(control):
-        try:
-            raw_path = f"{root}/raw/{spec.table_name}/batch_id={batch_id}"
-            batch = extract_batch(sources(spec.table_name), spec, as_of)
-            # Row count, watermark high point and key nulls are observed while landing.
-            seen = Observation(f"raw_{spec.table_name}_{batch_id}")
-            metrics = [F.count(F.lit(1)).alias("rows")]
-            metrics += [F.count_if(F.col(k).isNull()).alias(f"null_{i}") for i, k in enumerate(spec.keys)]
-            if spec.watermark_column:
-                metrics.append(F.max(spec.watermark_column).alias("mark"))
-            batch.observe(seen, *metrics).write.mode("overwrite").parquet(raw_path)
-            landed = seen.get
-            if any(landed[f"null_{i}"] for i in range(len(spec.keys))):
-                raise quality.QualityGateError(f"null primary key in {spec.table_name}")
-            bronze = STANDARDIZERS.get(spec.table_name, lambda df: df)(spark.read.parquet(raw_path))
-            previous = previous_silver(spec.table_name) if previous_silver else None
-            silver_path = f"{root}/silver/{spec.table_name}/batch_id={batch_id}"
-            written = Observation(f"silver_{spec.table_name}_{batch_id}")
-            (build_silver(bronze, previous, spec).observe(written, F.count(F.lit(1)).alias("rows"))
-                .write.mode("overwrite").parquet(silver_path))
-            summary.append((spec.table_name, spec.load_type, "succeeded", landed["rows"],
-                            written.get["rows"], None))
-            if spec.watermark_column and landed.get("mark") is not None:
-                landed_marks.append((spec.table_name, landed["mark"]))
-        except Exception as exc:
-            summary.append((spec.table_name, spec.load_type, "failed", None, None, type(exc).__name__))
-    if landed_marks:
-        landed = spark.createDataFrame(landed_marks, "table_name string, period_end timestamp_ntz")
-        store.commit(ctl.advance(control, landed))
+    silver = TableStore(spark, f"{root}/silver")
+    changed: dict[str, Snapshot] = {}
+
+    def load(spec: ctl.ExtractSpec) -> tuple[int, int, dt.datetime | None]:
+        """Rows landed, rows in silver, and the latest watermark value of one table."""
+        raw_path = f"{root}/raw/{spec.table_name}/batch_id={batch_id}"
+        batch = extract_batch(sources(spec.table_name), spec, as_of)
+        suite = [quality.not_null(f"{k} is null", k) for k in spec.keys] + list((suites or {}).get(spec.table_name, ()))
+        seen = Observation(f"raw_{spec.table_name}_{batch_id}")
+        metrics = [F.count(F.lit(1)).alias("rows")] + [F.count_if(c.failed).alias(f"f{i}") for i, c in enumerate(suite)]
+        if spec.watermark_column:
+            metrics.append(F.max(spec.watermark_column).alias("mark"))
+        batch.observe(seen, *metrics).write.mode("overwrite").parquet(raw_path)
+        landed = seen.get
+        if failed := [c.name for i, c in enumerate(suite) if landed[f"f{i}"]]:
+            raise quality.QualityGateError(f"{spec.table_name}: {', '.join(failed)}")
+        bronze = STANDARDIZERS.get(spec.table_name, lambda df: df)(spark.read.parquet(raw_path))
+        snapshots = update_silver(silver, bronze, spec)
+        rows = silver.read(snapshots[spec.table_name]).count()
+        changed.update(snapshots)
+        return landed["rows"], rows, landed.get("mark")
+
+    summary, marks = [], []
+    specs = ctl.specs(control)
+    # Tables are independent: their jobs run concurrently on the cluster.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        for spec, done in [(spec, pool.submit(load, spec)) for spec in specs]:
+            try:
+                landed, rows, mark = done.result()
+            except Exception as exc:
+                summary.append((spec.table_name, spec.load_type, "failed", None, None, type(exc).__name__))
+                continue
+            summary.append((spec.table_name, spec.load_type, "succeeded", landed, rows, None))
+            if mark is not None:
+                marks.append((spec.table_name, mark))
+    if changed:
+        silver.publish(changed)
+    if marks:
+        store.commit(ctl.advance(control, spark.createDataFrame(marks, "table_name string, period_end timestamp_ntz")))
     return spark.createDataFrame(summary, SUMMARY)
