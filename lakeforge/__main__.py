@@ -4,8 +4,9 @@
     python -m lakeforge curation.order_cdc_apply /data/raw /data/out/live_orders
 
 ``<group>`` is a module of ``lakeforge.jobs`` (profiling, extraction, curation, quality,
-landing, streams) and ``<job>`` one of its jobs.  Without ``<output_dir>`` the first rows
-are printed instead.
+landing, streams, marketplace) and ``<job>`` one of its jobs.  Without ``<output_dir>`` the first rows
+are printed instead.  A job that fails, such as a gate that blocks its batch, ends the command with
+an error.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-GROUPS = ("profiling", "extraction", "curation", "quality", "landing", "streams")
+GROUPS = ("profiling", "extraction", "curation", "quality", "landing", "streams", "marketplace")
 
 
 def resolve(name: str):

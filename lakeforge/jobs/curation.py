@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.timestamps import ntz
 from lakeforge.operators import cdc, gold, merge, scd, standardize
 from lakeforge.operators.latest import newest_per_key
+from lakeforge.plans.snapshots import TableStore, merge_batch, merge_history
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
 from lakeforge.workspace import new_run_dir
@@ -64,13 +65,11 @@ def customer_scd1_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_scd1_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Merge the sellers landed since ``cutoff`` into the seller table built before it."""
     merchants = read_table(spark, data_dir, "merchants")
-    run = new_run_dir(spark, "seller_scd1")
-    target = write_parquet(
-        scd.scd1_current(_before(merchants, cutoff), ["seller_id"], ["updated_at"], drop=["ingested_at"]),
-        f"{run}/batch=0")
-    batch = _from(merchants, cutoff).drop("ingested_at")
-    merged = scd.scd1_merge(target, batch, ["seller_id"], "updated_at")
-    return write_parquet(merged, f"{run}/batch=1")
+    store = TableStore(spark, new_run_dir(spark, "seller_scd1"))
+    for batch in (_before(merchants, cutoff), _from(merchants, cutoff)):
+        store.publish({"sellers": merge_batch(store, "sellers", batch.drop("ingested_at"), ["seller_id"],
+                                              lambda stored, new: scd.scd1_merge(stored, new, ["seller_id"], "updated_at"))})
+    return store.table("sellers")
 
 
 def customer_history(buyers: DataFrame) -> DataFrame:
@@ -85,14 +84,13 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_incremental_update(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Apply the customer changes landed since ``cutoff`` (late ones included) to the
-    history stored before it; the new history goes to a new folder."""
+    history stored before it; only the parts of customers with changes are read and rewritten."""
     buyers = read_table(spark, data_dir, "buyers")
-    run = new_run_dir(spark, "customer_scd2_update")
-    retained = _before(buyers, cutoff)
-    stored = write_parquet(customer_history(retained), f"{run}/history=0")
-    updated = scd.scd2_apply_batch(stored, retained, _from(buyers, cutoff), "customer_id",
-                                   CUSTOMER_TRACKED, "updated_at", "ingested_at", "is_deleted")
-    return write_parquet(updated, f"{run}/history=1")
+    store = TableStore(spark, new_run_dir(spark, "customer_scd2_update"))
+    for batch in (_before(buyers, cutoff), _from(buyers, cutoff)):
+        store.publish(merge_history(store, "customers", batch, "customer_id", CUSTOMER_TRACKED, "updated_at",
+                                    "ingested_at", "is_deleted"))
+    return store.table("customers")
 
 
 # Orders -------------------------------------------------------------------------------

@@ -119,5 +119,10 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_schema(spark, schema, f"{run}/{schema}.db")
     for spec in ctl.specs(read_table(spark, data_dir, "load_config")):
         catalog.register_external(spark, schema, spec.table_name, table_path(data_dir, spec.table_name))
-    read_table(spark, data_dir, "load_config").createOrReplaceTempView(f"{schema}_control_view")
-    return catalog.list_tables(spark, schema)
+    view = f"{schema}_control_view"
+    read_table(spark, data_dir, "load_config").createOrReplaceTempView(view)
+    # The listing is taken at once, so that the schema made for it can go; its sources stay.
+    names = [r.table_name for r in catalog.list_tables(spark, schema).collect()]
+    spark.catalog.dropTempView(view)
+    spark.sql(f"DROP DATABASE `{schema}` CASCADE")
+    return spark.createDataFrame([(n,) for n in names], "table_name string")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.timestamps import ntz
 from lakeforge.jobs.curation import CUSTOMER_TRACKED, ORDER_PICK, current_customers, customer_history, live_orders
 from lakeforge.operators import facts, gold, scd
+from lakeforge.plans.snapshots import TableStore, merge_history
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
 from lakeforge.workspace import new_run_dir
@@ -58,12 +59,10 @@ def customer_scd2_late_replay(spark: SparkSession, data_dir: str, cutoff1: dt.da
     own = read_table(spark, data_dir, "buyers").withColumn("partner", F.lit(0))
     late = read_table(spark, data_dir, "buyer_late_changes").withColumn("partner", F.lit(1))
     changes = own.unionByName(late.select(*own.columns)).select("*", landing)
-    run = new_run_dir(spark, "customer_late_replay")
-    rules = ("customer_id", CUSTOMER_TRACKED, "updated_at", "landing", "is_deleted")
+    store = TableStore(spark, new_run_dir(spark, "customer_late_replay"))
     landed = F.col("ingested_at")
-    first, second = changes.where(landed < ntz(cutoff1)), changes.where((landed >= ntz(cutoff1)) & (landed < ntz(cutoff2)))
-    history = write_parquet(scd.scd2_history(first, *rules), f"{run}/history=0")
-    history = write_parquet(scd.scd2_apply_batch(history, first, second, *rules), f"{run}/history=1")
-    retained = changes.where(landed < ntz(cutoff2))
-    return write_parquet(scd.scd2_apply_batch(history, retained, changes.where(landed >= ntz(cutoff2)), *rules),
-                         f"{run}/history=2")
+    for batch in (changes.where(landed < ntz(cutoff1)), changes.where((landed >= ntz(cutoff1)) & (landed < ntz(cutoff2))),
+                  changes.where(landed >= ntz(cutoff2))):
+        store.publish(merge_history(store, "customers", batch, "customer_id", CUSTOMER_TRACKED, "updated_at", "landing",
+                                    "is_deleted"))
+    return store.table("customers")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,12 +168,19 @@ def record_and_gate(results: DataFrame, results_path: str) -> DataFrame:
         cond = cond | ((F.col("batch_id") == batch_id) & (F.col("layer") == layer))
     recorded = stored.where(cond).select(*RESULT_COLUMNS)
     if not q.gate_passed(recorded):
-        raise q.QualityGateError(f"quality gate failed for {keys}")
+        raise q.QualityGateError(f"quality gate failed for {keys}", recorded)
     return recorded
 
 
-def _recorded(spark: SparkSession, results_path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(results_path).select(*RESULT_COLUMNS)
+def reported(gate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The same gate, which returns the recorded results of a blocked batch instead of raising."""
+    @functools.wraps(gate)
+    def report(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        try:
+            return gate(spark, data_dir, **params)
+        except q.QualityGateError as blocked:
+            return blocked.results
+    return report
 
 
 def raw_suite(orders: DataFrame, batch_id: str) -> DataFrame:
@@ -191,16 +200,13 @@ def raw_suite(orders: DataFrame, batch_id: str) -> DataFrame:
 
 def raw_quality_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1") -> DataFrame:
     """Gate a landed batch of order changes before bronze: record the raw suite, and
-    load bronze only when every check passed.  Returns the recorded results (a blocked
-    batch is reported, with nothing written downstream)."""
+    load bronze only when every check passed.  Returns the recorded results; a blocked batch
+    ends the job with an error, with nothing written downstream."""
     from lakeforge.operators.standardize import standardize_orders
     run = new_run_dir(spark, "raw_gate")
     orders = read_table(spark, data_dir, "shop_orders")
     suite = raw_suite(orders, batch_id)
-    try:
-        recorded = record_and_gate(suite, f"{run}/check_results")
-    except q.QualityGateError:
-        return _recorded(spark, f"{run}/check_results", suite.schema)
+    recorded = record_and_gate(suite, f"{run}/check_results")
     write_parquet(standardize_orders(orders), f"{run}/bronze/batch_id={batch_id}")
     return recorded
 
@@ -221,16 +227,14 @@ def curated_suite(live: DataFrame, customers: DataFrame, batch_id: str) -> DataF
 
 def curated_quality_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1") -> DataFrame:
     """Test the live order table before publishing it: record the curated suite and
-    publish only when every check passed.  Returns the recorded results."""
+    publish only when every check passed.  Returns the recorded results; a failed check ends
+    the job with an error."""
     run = new_run_dir(spark, "curated_gate")
     buyers = read_table(spark, data_dir, "buyers")
     live = write_parquet(live_orders(read_table(spark, data_dir, "shop_orders")), f"{run}/staged_live")
     customers = current_customers(buyers).where(~F.col("is_deleted"))
     suite = curated_suite(live, customers, batch_id)
-    try:
-        recorded = record_and_gate(suite, f"{run}/check_results")
-    except q.QualityGateError:
-        return _recorded(spark, f"{run}/check_results", suite.schema)
+    recorded = record_and_gate(suite, f"{run}/check_results")
     write_parquet(live, f"{run}/curated/live_orders")
     return recorded
 
@@ -260,12 +264,16 @@ def reference_suite(spark: SparkSession, data_dir: str, batch_id: str) -> DataFr
 
 def reference_integrity_gate(spark: SparkSession, data_dir: str, batch_id: str = "b1") -> DataFrame:
     """Test the references between tables before order lines are published: record the results
-    and write the order line facts only when every check passed.  Returns the recorded results."""
+    and write the order line facts only when every check passed.  Returns the recorded results; a
+    failed check ends the job with an error."""
     run = new_run_dir(spark, "reference_gate")
     suite = reference_suite(spark, data_dir, batch_id)
-    try:
-        recorded = record_and_gate(suite, f"{run}/check_results")
-    except q.QualityGateError:
-        return _recorded(spark, f"{run}/check_results", suite.schema)
+    recorded = record_and_gate(suite, f"{run}/check_results")
     write_parquet(line_facts(spark, data_dir), f"{run}/transformed/order_lines")
     return recorded
+
+
+# The same gates for reports: blocked batches show their results.
+raw_gate_report = reported(raw_quality_gate)
+curated_gate_report = reported(curated_quality_gate)
+reference_gate_report = reported(reference_integrity_gate)

@@ -9,6 +9,7 @@ from lakeforge.jobs.curation import ORDER_PICK, customer_history, order_state
 from lakeforge.operators import cdc
 from lakeforge.plans import audit, replay
 from lakeforge.plans.landing import land_parquet_batch
+from lakeforge.plans.snapshots import TableStore
 from lakeforge.schemas import SHOP_ORDERS
 from lakeforge.sources.tables import read_table
 from lakeforge.streaming import order_cdc
@@ -39,26 +40,22 @@ def streaming_order_cdc(spark: SparkSession, data_dir: str, files_per_batch: int
     return order_cdc.live_table(spark, f"{run}/log", "order_id", ORDER_PICK, drop=["ingested_at"])
 
 
-def audit_metrics_report(spark: SparkSession, data_dir: str, batch_id: str = "b1",
-                         sla_ms: int = STAGE_SLA_MS) -> DataFrame:
+def audit_metrics_report(spark: SparkSession, data_dir: str, batch_id: str = "b1", sla_ms: int = STAGE_SLA_MS,
+                         run: str | None = None) -> DataFrame:
     """Load the live orders and the customer history with an audit row per table and
-    stage; audit rows are written after the data and before the watermark moves."""
+    stage; audit rows are written after the data and before the watermark moves.  A batch that
+    runs again in the same folder ``run`` replaces its data and its audit rows."""
     from lakeforge.jobs.extraction import seed_control
     from lakeforge.plans import control as ctl
-    run = new_run_dir(spark, "audited_load")
-    store = seed_control(spark, data_dir, run)
-    records = []
-    records += audit.audited_load(spark, "live_orders", read_table(spark, data_dir, "shop_orders"),
-                                  lambda df: cdc.live_rows(order_state(df), drop=["ingested_at"]),
-                                  f"{run}/staging/live_orders", f"{run}/curated/live_orders/{batch_id}")
-    records += audit.audited_load(spark, "customer_history", read_table(spark, data_dir, "buyers"),
-                                  customer_history, f"{run}/staging/customer_history",
-                                  f"{run}/curated/customer_history/{batch_id}")
+    run = run or new_run_dir(spark, "audited_load")
+    control = seed_control(spark, data_dir, run)
+    store = TableStore(spark, f"{run}/curated")
+    orders, buyers = read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "buyers")
+    records = audit.audited_load(store, "live_orders", orders, lambda df: cdc.live_rows(order_state(df), drop=["ingested_at"]))
+    records += audit.audited_load(store, "customer_history", buyers, customer_history)
     logged = audit.record_audit(spark, records, batch_id, f"{run}/audit_log")
     if all(r.status == "succeeded" for r in records):
-        landed = (read_table(spark, data_dir, "shop_orders").select(F.lit("shop_orders").alias("table_name"),
-                                                                     F.col("updated_at").alias("period_end"))
-                  .unionByName(read_table(spark, data_dir, "buyers")
-                               .select(F.lit("buyers").alias("table_name"), F.col("updated_at").alias("period_end"))))
-        store.commit(ctl.advance(store.current(), landed))
+        landed = orders.select(F.lit("shop_orders").alias("table_name"), F.col("updated_at").alias("period_end")).unionByName(
+            buyers.select(F.lit("buyers").alias("table_name"), F.col("updated_at").alias("period_end")))
+        control.commit(ctl.advance(control.current(), landed))
     return audit.audit_report(logged, sla_ms)

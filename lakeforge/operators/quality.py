@@ -18,7 +18,12 @@ from lakeforge.functions.timestamps import strict_datetime_text
 
 
 class QualityGateError(RuntimeError):
-    """Raised after a gate has recorded its results and at least one check failed."""
+    """Raised after a gate has recorded its results and at least one check failed; ``results``
+    holds the recorded rows where there are any."""
+
+    def __init__(self, message: str, results: DataFrame | None = None) -> None:
+        super().__init__(message)
+        self.results = results
 
 
 @dataclass(frozen=True)

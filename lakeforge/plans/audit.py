@@ -1,9 +1,7 @@
 """Audit trail of load runs: rows and duration per batch, table and stage.
 
-A load runs in three stages: ``read`` (count the source rows), ``transform`` (compute
-the result and stage it) and ``write`` (publish the staged result).  Each stage is
-timed on the driver around its Spark action; row counts come from the actions
-themselves (``Observation`` on the writes), so no stage scans its data twice.
+A load runs in three stages, ``read``, ``transform`` and ``write``.  Each is timed on the driver
+around its Spark action.  Running a batch again replaces its data and its audit rows.
 """
 
 from __future__ import annotations
@@ -15,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.plans.snapshots import Snapshot, TableStore
+
 AUDIT_SCHEMA = ("batch_id string, table_name string, stage string, row_count bigint, status string, "
-                "duration_ms bigint")
+                "duration_ms bigint, error string")
 
 
 @dataclass
@@ -26,45 +26,49 @@ class StageRecord:
     row_count: int | None
     status: str
     duration_ms: int
+    error: str | None = None
 
 
-def _timed(fn: Callable[[], int]) -> tuple[int | None, str, int]:
+def _timed(table: str, stage: str, fn: Callable[[], int]) -> StageRecord:
     start = time.monotonic()
     try:
-        rows, status = fn(), "succeeded"
-    except Exception:
-        rows, status = None, "failed"
-    return rows, status, max(0, int((time.monotonic() - start) * 1000))
+        rows, status, error = fn(), "succeeded", None
+    except Exception as exc:
+        rows, status, error = None, "failed", f"{type(exc).__name__}: {exc}"[:2000]
+    return StageRecord(table, stage, rows, status, max(0, int((time.monotonic() - start) * 1000)), error)
 
 
-def audited_load(spark: SparkSession, table_name: str, source: DataFrame,
-                 transform: Callable[[DataFrame], DataFrame], staging: str, target: str) -> list[StageRecord]:
-    """Run read, transform and write of one table, recording each stage."""
-    records = []
+def audited_load(store: TableStore, table: str, source: DataFrame,
+                 transform: Callable[[DataFrame], DataFrame]) -> list[StageRecord]:
+    """Run read, transform and write of one table, recording each stage.
 
-    rows, status, ms = _timed(source.count)
-    records.append(StageRecord(table_name, "read", rows, status, ms))
+    ``read`` counts the source (from file footers where it is Parquet), ``transform`` writes the
+    result once to new folders, and ``write`` makes them the table's content, without a copy.
+    Loading again replaces the table.
+    """
+    staged: list[Snapshot] = []
 
     def stage() -> int:
-        obs = Observation(f"{table_name}_transform")
-        transform(source).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
-        return int(obs.get["rows"])
-    rows, status, ms = _timed(stage) if status == "succeeded" else (None, "failed", 0)
-    records.append(StageRecord(table_name, "transform", rows, status, ms))
+        rows = Observation()
+        staged.append(store.write(transform(source).observe(rows, F.count(F.lit(1)).alias("rows")), table))
+        return int(rows.get["rows"])
 
     def publish() -> int:
-        obs = Observation(f"{table_name}_write")
-        spark.read.parquet(staging).observe(obs, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("errorifexists").parquet(target)
-        return int(obs.get["rows"])
-    rows, status, ms = _timed(publish) if status == "succeeded" else (None, "failed", 0)
-    records.append(StageRecord(table_name, "write", rows, status, ms))
+        store.publish({table: staged[0]})
+        return records[1].row_count
+
+    records: list[StageRecord] = []
+    for name, step in (("read", source.count), ("transform", stage), ("write", publish)):
+        if records and records[-1].status == "failed":
+            records.append(StageRecord(table, name, None, "failed", 0, "an earlier stage failed"))
+        else:
+            records.append(_timed(table, name, step))
     return records
 
 
 def record_audit(spark: SparkSession, records: list[StageRecord], batch_id: str, path: str) -> DataFrame:
     """Write the batch's audit rows, replacing any earlier rows of the same batch."""
-    rows = [(batch_id, r.table_name, r.stage, r.row_count, r.status, r.duration_ms) for r in records]
+    rows = [(batch_id, r.table_name, r.stage, r.row_count, r.status, r.duration_ms, r.error) for r in records]
     df = spark.createDataFrame(rows, AUDIT_SCHEMA)
     (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(path))

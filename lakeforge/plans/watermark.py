@@ -107,21 +107,16 @@ def land_table(spark: SparkSession, source: DataFrame, spec: ctl.ExtractSpec, as
 
 def extract(spark: SparkSession, sources: Callable[[str], DataFrame], store: ctl.ControlStore,
             as_of: dt.datetime, land_root: str, manifest_path: str,
-            stop_after: int | None = None, lookback: int = 0, parallel_tables: int = 4) -> DataFrame:
+            lookback: int = 0, parallel_tables: int = 4) -> DataFrame:
     """Land every pending period of every watermarked table, then advance the control
     table.  Returns the landed periods (table_name, period_start, period_end, row_count).
 
     The manifest is written after all data; the control table moves only after that.
-    ``stop_after`` ends the run after that many tables without touching the control
-    table (used to rehearse recovery from a run that stopped part-way).  ``lookback``
-    re-reads that many periods before each watermark for late commits.
+    A run that fails part-way leaves the control table alone and can be run again.
+    ``lookback`` re-reads that many periods before each watermark for late commits.
     """
     control = store.current()
     specs = [spec for spec in ctl.specs(control) if spec.watermark_column]
-    if stop_after is not None:
-        for spec in specs[:stop_after]:
-            land_table(spark, sources(spec.table_name), spec, as_of, land_root, lookback)
-        return None
 
     def land(spec: ctl.ExtractSpec) -> DataFrame | None:
         got = land_table(spark, sources(spec.table_name), spec, as_of, land_root, lookback)

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.jobs.extraction import AS_OF, seed_control
@@ -51,7 +52,14 @@ def test_stopped_run_leaves_control_table_and_rerun_repairs(spark, sf0001):
     run = new_run_dir(spark, "test_restart")
     store = seed_control(spark, sf0001, run)
     before = sorted(store.current().collect())
-    wm.extract(spark, _sources(spark, sf0001), store, AS_OF, f"{run}/land", f"{run}/m", stop_after=2)
+
+    def failing(name):
+        if name not in ("shop_orders", "order_items"):
+            raise ConnectionError(name)
+        return read_table(spark, sf0001, name)
+
+    with pytest.raises(ConnectionError):
+        wm.extract(spark, failing, store, AS_OF, f"{run}/land", f"{run}/m")
     assert sorted(store.current().collect()) == before
     wm.extract(spark, _sources(spark, sf0001), store, AS_OF, f"{run}/land", f"{run}/m")
     clean_run = new_run_dir(spark, "test_clean")

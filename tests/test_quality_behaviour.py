@@ -35,7 +35,10 @@ def test_passing_gate_returns_results(spark, sf0001):
 
 
 def test_blocked_raw_batch_writes_no_bronze(spark, sf0001):
-    results = quality.raw_quality_gate(spark, sf0001, batch_id="b3").collect()
+    with pytest.raises(q.QualityGateError) as blocked:
+        quality.raw_quality_gate(spark, sf0001, batch_id="b3")
+    results = blocked.value.results.collect()
+    assert sorted(results) == sorted(quality.raw_gate_report(spark, sf0001, batch_id="b3").collect())
     assert any(not r.passed for r in results)
     root = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
     runs = os.path.join(root, "lakeforge", "raw_gate")

@@ -18,9 +18,9 @@ CASES = {
     "check_freshness": (quality.check_freshness, False),
     "order_time_rules": (quality.order_time_rules, False),
     "check_schema_reviews": (quality.check_schema_reviews, False),
-    "raw_quality_gate": (quality.raw_quality_gate, False),
-    "curated_quality_gate": (quality.curated_quality_gate, False),
-    "reference_integrity_gate": (quality.reference_integrity_gate, False),
+    "raw_quality_gate": (quality.raw_gate_report, False),
+    "curated_quality_gate": (quality.curated_gate_report, False),
+    "reference_integrity_gate": (quality.reference_gate_report, False),
 }
 
 

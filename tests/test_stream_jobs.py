@@ -37,6 +37,27 @@ def test_audit_rows(spark, sf0001):
     assert all(r.sla_breached == (r.duration_ms > 0) for r in report)
 
 
+def test_rerun_replaces_data_and_audit_rows(spark, sf0001):
+    from lakeforge.plans.snapshots import TableStore
+    from lakeforge.workspace import new_run_dir
+    run = new_run_dir(spark, "test_audit")
+    first, again = (streams.audit_metrics_report(spark, sf0001, run=run).drop("duration_ms", "sla_breached").collect() for _ in range(2))
+    assert sorted(first) == sorted(again) and {r.status for r in again} == {"succeeded"}
+    written = {r.table_name: r.row_count for r in again if r.stage == "write"}
+    store = TableStore(spark, f"{run}/curated")
+    assert {name: store.table(name).count() for name in written} == written
+
+
+def test_failed_stage_keeps_its_error(spark):
+    from lakeforge.plans import audit
+    from lakeforge.plans.snapshots import TableStore
+    from lakeforge.workspace import new_run_dir
+    store = TableStore(spark, new_run_dir(spark, "test_audit"))
+    records = audit.audited_load(store, "t", spark.range(3), lambda df: df.select("absent"))
+    assert [(r.status, r.row_count) for r in records] == [("succeeded", 3), ("failed", None), ("failed", None)]
+    assert "absent" in records[1].error and store.snapshot("t") is None
+
+
 def test_streaming_restart_gives_the_same_table(spark, sf0001):
     from lakeforge.jobs.curation import ORDER_PICK
     from lakeforge.plans.landing import land_parquet_batch
