@@ -8,15 +8,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.functions.timestamps import ntz
+from lakeforge.functions.timestamps import coerce_timestamp, ntz
 from lakeforge.operators import cdc, gold, merge, scd, standardize
 from lakeforge.operators.latest import newest_per_key
+from lakeforge.plans.refresh import GOLD, refresh_orders
 from lakeforge.plans.snapshots import TableStore, merge_batch, merge_history
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
 from lakeforge.workspace import new_run_dir
 
 CUTOFF = dt.datetime(2021, 1, 1)
+REFRESH_CUTOFF = dt.datetime(2022, 6, 1)
 ORDER_VERSION = ["updated_at", "change_seq"]
 # Copies of one change landed twice tie on the version; the later landing wins.
 ORDER_PICK = [*ORDER_VERSION, "ingested_at"]
@@ -151,6 +153,23 @@ def gold_order_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(table, f"{new_run_dir(spark, 'gold_orders')}/orders")
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
+    """The analytics table built from the rows before ``cutoff`` and then brought up to date with all
+    others; ``refreshed`` marks the orders that the second batch concerned."""
+    shipped, answered = F.col("shipping_limit_date"), coerce_timestamp("review_answer_timestamp")
+    first_rows = {
+        "shop_orders": F.col("ingested_at") < ntz(cutoff), "buyers": F.col("ingested_at") < ntz(cutoff),
+        "order_items": shipped < ntz(cutoff), "order_payments": F.col("payment_sequential") == 1,
+        "order_reviews": answered < ntz(cutoff)}
+    store = TableStore(spark, new_run_dir(spark, "gold_refresh"))
+    for chosen in (lambda c: F.coalesce(c, F.lit(False)), lambda c: ~F.coalesce(c, F.lit(False))):
+        batch = {name: read_table(spark, data_dir, name).where(chosen(c)) for name, c in first_rows.items()}
+        snapshots, concerned = refresh_orders(store, batch)
+        store.publish(snapshots)
+    marked = concerned.select("order_id", F.lit(True).alias("refreshed"))
+    return store.table(GOLD).join(marked, "order_id", "left").withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))
+
+
 def zip_prefix_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, point count and usual city and state of every zip prefix."""
     return gold.zip_prefix_centroids(read_table(spark, data_dir, "geolocation"))

@@ -14,6 +14,8 @@ from lakeforge.functions.timestamps import ntz
 from lakeforge.jobs.curation import current_customers, live_orders
 from lakeforge.jobs.marketplace import line_facts
 from lakeforge.operators import quality as q
+from lakeforge.plans.publishing import publish_passing
+from lakeforge.plans.snapshots import TableStore
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
 from lakeforge.workspace import new_run_dir
@@ -273,6 +275,16 @@ def reference_integrity_gate(spark: SparkSession, data_dir: str, batch_id: str =
     return recorded
 
 
+def gated_batch_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every landing day of order changes whose purchase times and statuses are right
+    for all but a hundredth of its rows; withhold the others."""
+    checks = [q.not_null("purchase_missing", "order_purchase_timestamp"),
+              q.allowed_values("status_invalid", "order_status", ORDER_STATUSES)]
+    store = TableStore(spark, new_run_dir(spark, "gated_publish"))
+    results = publish_passing(store, "shop_orders", read_table(spark, data_dir, "shop_orders"), F.to_date("ingested_at"), checks)
+    return results.withColumnRenamed("batch", "batch_date")
+
+
 # The same gates for reports: blocked batches show their results.
 raw_gate_report = reported(raw_quality_gate)
 curated_gate_report = reported(curated_quality_gate)

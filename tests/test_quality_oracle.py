@@ -18,6 +18,7 @@ CASES = {
     "check_freshness": (quality.check_freshness, False),
     "order_time_rules": (quality.order_time_rules, False),
     "check_schema_reviews": (quality.check_schema_reviews, False),
+    "gated_batch_publish": (quality.gated_batch_publish, False),
     "raw_quality_gate": (quality.raw_gate_report, False),
     "curated_quality_gate": (quality.curated_gate_report, False),
     "reference_integrity_gate": (quality.reference_gate_report, False),
