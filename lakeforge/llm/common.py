@@ -3,20 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.plans.storage import write_parquet
 from lakeforge.workspace import new_run_dir
 
 HASH_SPACE = 1 << 30
+_made: ContextVar[list[str] | None] = ContextVar("tables stored so far", default=None)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared job folder and read it back: the result survives lost
     executors, has a short lineage and known size, and is computed once."""
-    return write_parquet(df, new_run_dir(df.sparkSession, f"llm/{job}"))
+    folder = new_run_dir(df.sparkSession, f"llm/{job}")
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return write_parquet(df, folder)
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The folders of all tables that :func:`stored` writes inside, in order."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+
+
+def delete_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables that this run stored and needs no more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fold(id_column: str, folds: int) -> Column:

@@ -3,12 +3,14 @@
 Documents are reduced to sets of hashed word shingles, and equal sets to one representative.
 Min-hash keys bring similar sets together: each set belongs to the group of the smallest
 document it shares a key with, and asks every group that one of its keys leads to.  A group's
-task holds the matrix of its tokens and members.  The number of a query's tokens in the union
-bounds its overlap with any member; only if that can reach the threshold is the group opened,
-and all overlaps are read off the matrix at once, exactly.
+task holds its tokens and, for each, the members that have it.  The number of a query's tokens in
+the union bounds its overlap with any member; only if that can reach the threshold is the group
+opened, and all overlaps are counted at once, exactly.
 
 Two sets with similarity 0.8 share at least one of the 32 keys except once in 20 million
-cases.  Large groups are cut into chunks that are asked one by one in different tasks.
+cases.  Large groups are cut into chunks that are asked one by one in different tasks.  Before that,
+everyone is compared with the leader of the group, so that thousands of copies of one text, which
+are all similar to it, need not be compared with each other.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from lakeforge.llm.common import stored
 from lakeforge.llm.components import Forest, connected_components
 
 BANDS, ROWS = 32, 4
-CHUNK = 256
+CHUNK, CHUNK_TOKENS = 256, 1 << 21
 _draw = np.random.default_rng(5)
 _PLACE = _draw.integers(1, 1 << 62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = _draw.integers(1, 1 << 62, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,35 +86,57 @@ def _token_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokens, "doc_id long, tokens array<long>")
 
 
+class Postings:
+    """Which of several token sets hold each token, in memory proportional to the sets."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        tokens = np.concatenate(sets)
+        order = np.argsort(tokens, kind="stable")
+        self.owner = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.tokens, self.start = np.unique(tokens[order], return_index=True)
+        self.held = np.diff(np.r_[self.start, len(tokens)])
+
+    def similar(self, tokens: np.ndarray, percent: int) -> np.ndarray:
+        """The sets whose Jaccard similarity to ``tokens`` is at least ``percent`` / 100."""
+        at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
+        at = at[self.tokens[at] == tokens]
+        if 100 * len(at) < percent * len(tokens):  # the union holds too few for any set to reach it
+            return np.zeros(0, np.int64)
+        held = self.held[at]
+        places = np.arange(held.sum()) + np.repeat(self.start[at] - np.r_[0, np.cumsum(held)[:-1]], held)
+        shared = np.bincount(self.owner[places], minlength=len(self.sizes))
+        return np.flatnonzero(100 * shared >= percent * (len(tokens) + self.sizes - shared))
+
+
 def _join_groups(percent: int):
     """Task function: links between a chunk of a group (rows with ``member``) and its queries."""
     def run(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_pylist()
-        member = table["member"].to_numpy()
-        sets = [s.values.to_numpy() for s in table["tokens"]]
-        own = np.flatnonzero(member)
-        columns, index = np.unique(np.concatenate([sets[k] for k in own]), return_inverse=True) if len(own) else ([], [])
+        ids, sets = table["doc_id"].to_pylist(), [s.values.to_numpy() for s in table["tokens"]]
+        own = np.flatnonzero(table["member"].to_numpy())
+        forest = Forest(ids)
         if len(own) and len(ids) > 1:
-            sizes = np.array([len(sets[k]) for k in own])
-            matrix = np.zeros((len(columns), len(own)), np.bool_)
-            matrix[index, np.repeat(np.arange(len(own)), sizes)] = True
-            forest = Forest(ids)
+            members = Postings([sets[k] for k in own])
             for q, tokens in enumerate(sets):
-                at = np.minimum(np.searchsorted(columns, tokens), len(columns) - 1)
-                at = at[columns[at] == tokens]
-                if 100 * len(at) < percent * len(tokens):  # no member can reach the threshold
-                    continue
-                shared = np.add.reduce(matrix[at], axis=0, dtype=np.int32)
-                for k in own[100 * shared >= percent * (len(tokens) + sizes - shared)]:
+                for k in own[members.similar(tokens, percent)]:
                     if forest.find(q) != forest.find(k):
                         forest.join(q, k)
-            found = forest.links()
-        else:
-            found = []
+        found = forest.links()
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
     return run
 
 
+def _near_leader(percent: int):
+    """Task function: which rows of a chunk are similar to the group's leader, which is in every chunk."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, leader = table["doc_id"].to_pylist(), table["leader"][0].as_py()
+        sets = [s.values.to_numpy() for s in table["tokens"]]
+        pivot = Postings([sets[ids.index(leader)]])
+        near = [i == leader or len(pivot.similar(s, percent)) > 0 for i, s in zip(ids, sets)]
+        return pa.table({"rep": table["doc_id"], "leader": table["leader"], "near": pa.array(near)})
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -125,27 +149,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = sketches.where("n_shingles > 0").groupBy(*digest).agg(
         F.min("doc_id").alias("rep"), F.first("keys").alias("keys"))
     sets = stored(sets, "shingle_sets")
-    keyed = sets.select("rep", F.explode("keys").alias("key"))
+    keyed = sets.select("rep", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("rep").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
     keyed = stored(keyed.join(shared, "key"), "shared_keys")
-    leaders = stored(keyed.groupBy("rep").agg(F.min("least").alias("leader")), "groups")
+    leaders = stored(keyed.groupBy("rep").agg(F.min("least").alias("leader"), F.first("n_shingles").alias("n")), "groups")
     # A query asks the groups that its keys lead to, of each pair of groups only one the other.
     led = keyed.select("rep", "key").join(leaders, "rep")
-    asked = led.select("rep", "key", F.col("leader").alias("own")).join(
-        led.select("key", "leader").distinct(), "key").where("leader <= own").select("rep", "leader").distinct()
-    chunks = leaders.groupBy("leader").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    asked = led.select("rep", "n", "key", F.col("leader").alias("own")).join(
+        led.select("key", "leader").distinct(), "key").where("leader <= own").select(
+        "rep", "n", "leader", (F.col("leader") == F.col("own")).alias("member")).distinct()
     tokens = stored(_token_sets(docs.join(leaders.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), shingle_words)
                     .dropDuplicates(["doc_id"]), "token_sets").withColumnRenamed("doc_id", "rep")
+    with_tokens = lambda rows: rows.join(tokens, "rep").withColumnRenamed("rep", "doc_id")
+
+    # Everyone first meets the leader of the group.  Those similar to it are of one class already, so
+    # that they need to meet only the members that are not.
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n") / CHUNK_TOKENS)).cast("int")
+    portions = asked.groupBy("leader").agg(chunks.alias("portions"))
+    placed = asked.join(portions, "leader").where("rep != leader").select(
+        "rep", "leader", F.pmod(F.xxhash64("rep"), F.col("portions")).cast("int").alias("chunk"))
+    pivots = placed.select(F.col("leader").alias("rep"), "leader", "chunk").distinct()
+    near = with_tokens(placed.unionByName(pivots)).groupBy("leader", "chunk").applyInArrow(
+        _near_leader(percent), "rep long, leader long, near boolean").distinct()
+    met = stored(asked.join(near, ["rep", "leader"]), "met_leaders")
+
+    sizes = met.where("member").groupBy("leader", "near").agg(chunks.alias("chunks"))
     place = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
-    members = leaders.join(chunks, "leader").select("rep", "leader", place.alias("chunk"), F.lit(True).alias("member"))
-    queries = asked.join(chunks, "leader").select(
-        "rep", "leader", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), place.alias("home"))
-    own = members.select("rep", "leader", F.col("chunk").alias("own_chunk"))
-    queries = (queries.join(own, ["rep", "leader"], "left").where("own_chunk is null or chunk < own_chunk")
-               .select("rep", "leader", "chunk", F.lit(False).alias("member")))
-    rows = members.unionByName(queries).join(tokens, "rep").select(
-        F.col("rep").alias("doc_id"), "leader", "chunk", "member", "tokens")
-    links = rows.groupBy("leader", "chunk").applyInArrow(_join_groups(percent), "a long, b long")
+    members = met.where("member").join(sizes, ["leader", "near"]).select("rep", "leader", F.col("near").alias("side"), place.alias("chunk"), "member")
+    queries = met.join(sizes.withColumnRenamed("near", "side"), "leader").where("not (near and (side or member))").select(
+        "rep", "leader", "side", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
+        (F.col("member") & (F.col("near") == F.col("side"))).alias("inside"), place.alias("own"))
+    # Of two chunks of members that are not near the leader, only those of the later one ask the other.
+    queries = queries.where("not inside or chunk < own").select("rep", "leader", "side", "chunk", F.lit(False).alias("member"))
+    links = with_tokens(members.unionByName(queries)).groupBy("leader", "side", "chunk").applyInArrow(
+        _join_groups(percent), "a long, b long").unionByName(met.where("near and rep != leader").select(
+            F.col("rep").alias("a"), F.col("leader").alias("b")))
     classes = connected_components(links).withColumnRenamed("node", "rep")
     named = stored(sets.select(*digest, "rep").join(classes, "rep", "left")
                    .select(*digest, F.coalesce("component", "rep").alias("component")), "shingle_classes")
