@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import fold, stored
+from lakeforge.llm.common import delete_tables, fold, recorded_tables, stored
 from lakeforge.llm.decontaminate import find_contamination
 from lakeforge.llm.langid import UNDETERMINED, identify_language
 from lakeforge.llm.neardup import near_duplicates
@@ -63,8 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every stage to the documents of ``data_dir``; returns the packed pieces."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply every stage to the documents of ``data_dir``; returns the packed pieces.
+
+    What a stage wrote on its way goes when its result stands, and that when the next one does.
+    """
+    docs, last = read_table(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"pipeline/{name}")
+        with recorded_tables() as made:
+            docs = stored(stage(spark, docs, data_dir), f"pipeline/{name}")
+        delete_tables(spark, last + made[:-1])
+        last = made[-1:]
     return docs
