@@ -21,6 +21,7 @@ from lakeforge.workspace import new_run_dir
 
 EXPORTED = ["order_reviews", "shop_orders", "geolocation"]
 INFERRED = ["order_payments", "geolocation", "order_reviews"]
+TEXT_WITH_LINE_BREAKS = {"order_reviews"}
 BUSINESS_DATES = [dt.date(2021, 11, 24), dt.date(2021, 11, 25), dt.date(2021, 11, 26), dt.date(2022, 1, 3)]
 BACKFILL = (dt.datetime(2021, 11, 20), dt.datetime(2021, 12, 1))
 DAILY = T.StructType([T.StructField("business_date", T.DateType()), *SHOP_ORDERS.fields])
@@ -36,7 +37,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "csv_export")
     for table in EXPORTED:
         csvio.write_csv(read_table(spark, data_dir, table), f"{run}/{table}")
-    return csvio.read_csv(spark, f"{run}/order_reviews", SOURCE_TABLES["order_reviews"])
+    return csvio.read_csv(spark, f"{run}/order_reviews", SOURCE_TABLES["order_reviews"], multi_line=True)
 
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for table in INFERRED:
         csvio.write_csv(read_table(spark, data_dir, table), f"{run}/{table}")
-        frames.append(csvio.infer_types(csvio.read_csv_text(spark, f"{run}/{table}"), table))
+        frames.append(csvio.infer_types(csvio.read_csv_text(spark, f"{run}/{table}", table in TEXT_WITH_LINE_BREAKS), table))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -22,9 +22,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Reading only: records may span lines inside quotes; an unquoted empty field is null and
-# a quoted empty field is empty text (the null marker itself never occurs in data).
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+# Reading only: an unquoted empty field is null and a quoted empty field is empty text (the
+# null marker itself never occurs in data).
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+REJECTED = "rejected_text"
 
 
 def as_export_text(df: DataFrame) -> DataFrame:
@@ -54,21 +55,33 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV written by :func:`write_csv` with an explicit schema (fields by position;
-    the header line is skipped, its names are not checked)."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "true").csv(path)
+    the header line is skipped, its names are not checked).
+
+    Set ``multi_line`` for files whose text holds line breaks.  Such a file is read by one task,
+    any other by as many as its size asks for.
+    """
+    return (spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "true")
+            .option("multiLine", multi_line).csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read every field of a CSV file as text, with the header's column names."""
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+    return spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("multiLine", multi_line).csv(path)
 
 
-def scan_infer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file with a header and let Spark infer column types (profiling only:
-    inference costs an extra pass over the data)."""
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read CSV with an explicit schema and a column ``rejected_text``.
+
+    A record with more or fewer fields than the schema, or a value that its column cannot hold, has
+    its text there and null in every other column.  Timestamps have six digits of fraction.
+    """
+    checked = T.StructType([*schema.fields, T.StructField(REJECTED, T.StringType())])
+    rows = (spark.read.schema(checked).options(**READ_OPTIONS).option("enforceSchema", "true").option("multiLine", multi_line)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", REJECTED)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+    return rows.select(*[F.when(F.col(REJECTED).isNull(), F.col(c)).alias(c) for c in schema.names], REJECTED)
 
 
 # Patterns of the type inference, tried in this order on every non-empty field.
@@ -105,12 +118,12 @@ def infer_types(text: DataFrame, table_name: str) -> DataFrame:
                       "column_name", "inferred_type")
 
 
-def bulk_load(spark: SparkSession, path: str, target_table: str) -> None:
+def bulk_load(spark: SparkSession, path: str, target_table: str, multi_line: bool = False) -> None:
     """Append a CSV file with one header line to a typed catalog table by column position.
 
     Fields map to the target's columns in order whatever the header says; quoted fields
     lose their quotes.  Loading the same file twice appends its rows twice.
     """
     schema = spark.table(target_table).schema
-    rows = read_csv(spark, path, schema)
+    rows = read_csv(spark, path, schema, multi_line)
     rows.write.insertInto(target_table, overwrite=False)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.jobs import curation
 from lakeforge.operators import quality as q
-from lakeforge.plans.publishing import publish_passing, repair_days
+from lakeforge.plans.publishing import load_csv, merge_small_files, publish_passing, repair_days
 from lakeforge.plans.refresh import GOLD, refresh_orders
-from lakeforge.plans.snapshots import TableStore
+from lakeforge.plans.snapshots import Snapshot, TableStore
+from lakeforge.sources import csv
 from lakeforge.workspace import new_run_dir
 
 TABLES = ("shop_orders", "buyers", "order_items", "order_payments", "order_reviews")
@@ -74,3 +76,39 @@ def test_repair_lands_exactly_the_differing_days(spark):
     assert after.parts["2024-01-01"] == before.parts["2024-01-01"] and "2024-01-03" not in after.parts
     assert rows(store.table("t")) == rows(source)
     assert repair_days(store, "t", source, F.col("d")).count() == 0 and store.snapshot("t") == after
+
+
+def test_small_files_merge_and_large_ones_stay(spark):
+    store = TableStore(spark, new_run_dir(spark, "test_compaction"))
+    rows_of = lambda n, k: spark.range(n).select(F.lit(k).alias("k"), F.sha2(F.col("id").cast("string").cast("binary"), 256).alias("v"))
+    written = [store.write(rows_of(n, k), "t") for k, n in enumerate((2000, 20, 20, 20))]
+    folders = tuple(s.parts["all"][0] for s in written)
+    store.publish({"t": Snapshot(written[0].columns, 0, {"m1": folders[:3], "m2": folders[3:]})})
+    before = store.table("t")
+    assert rows(merge_small_files(store, "t", 20_000)) == [("m1", 2040, 3, 1, 2), ("m2", 20, 1, 1, 1)]
+    after = store.table("t")
+    assert rows(after) == rows(before) and len(after.inputFiles()) == 3
+    assert {f for f in before.inputFiles() if folders[0] in f} < set(after.inputFiles())
+    assert rows(merge_small_files(store, "t", 20_000)) == [("m1", 2040, 2, 2, 2), ("m2", 20, 1, 1, 1)]
+
+
+def test_damaged_records_are_kept_with_their_text(spark, tmp_path):
+    # Made-up export: good records, one with a line break in quotes, and damaged ones.
+    text = 'a,b,n\n"x","1\n2",1\n"q""q",,\n"short"\n"x","y",1,2\n"x","y",one\n"x","",2\n'
+    (tmp_path / "export.csv").write_text(text)
+    store = TableStore(spark, new_run_dir(spark, "test_quarantine"))
+    columns = T.StructType().add("a", "string").add("b", "string").add("n", "long")
+    load_csv(store, "t", str(tmp_path / "export.csv"), columns, multi_line=True)
+    assert rows(store.table("t")) == sorted([("x", "1\n2", 1), ('q"q', None, None), ("x", "", 2)], key=repr)
+    assert rows(store.table("t_quarantine")) == sorted([('"short"',), ('"x","y",1,2',), ('"x","y",one',)], key=repr)
+
+
+def test_plain_csv_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a\n" + "12345678\n" * 100_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        schema = T.StructType().add("a", "integer")
+        assert csv.read_csv(spark, str(tmp_path), schema).rdd.getNumPartitions() > 3
+        assert csv.read_csv(spark, str(tmp_path), schema).where("a = 12345678").count() == 100_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
