@@ -1,5 +1,6 @@
 """Marketplace facts and reports: order lines with addresses at purchase, shipping lanes, daily
-status counts, customer retention and the customer history replayed with partners' late changes."""
+status counts, customer retention, ratings of sellers and customers, products bought together, and the
+customer history replayed with partners' late changes."""
 
 from __future__ import annotations
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.timestamps import ntz
-from lakeforge.jobs.curation import CUSTOMER_TRACKED, ORDER_PICK, current_customers, customer_history, live_orders
-from lakeforge.operators import facts, gold, scd
+from lakeforge.jobs.curation import (CUSTOMER_TRACKED, ORDER_PICK, current_customers, customer_history, gold_order_denormalize,
+                                     live_orders, review_dedupe)
+from lakeforge.operators import facts, gold, scd, scores
 from lakeforge.plans.snapshots import TableStore, merge_history
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
@@ -50,6 +52,22 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
                                   current_customers(read_table(spark, data_dir, "buyers")))
 
 
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, punctual hand-over, cancellations and reviews of every seller."""
+    return scores.seller_scorecard(live_orders(read_table(spark, data_dir, "shop_orders")),
+                                   read_table(spark, data_dir, "order_items"), review_dedupe(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought in one order with each product."""
+    return scores.bought_together(read_table(spark, data_dir, "order_items"))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and for how much every customer ordered, for campaigns."""
+    return scores.customer_scores(gold_order_denormalize(spark, data_dir))
+
+
 def customer_scd2_late_replay(spark: SparkSession, data_dir: str, cutoff1: dt.datetime = FIRST_CUTOFF,
                               cutoff2: dt.datetime = SECOND_CUTOFF) -> DataFrame:
     """Customer history from the accounts' own and their partners' changes, in three steps by
