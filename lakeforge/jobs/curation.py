@@ -12,12 +12,14 @@ from lakeforge.functions.timestamps import coerce_timestamp, ntz
 from lakeforge.operators import cdc, gold, merge, scd, standardize
 from lakeforge.operators.latest import newest_per_key
 from lakeforge.plans.refresh import GOLD, refresh_orders
+from lakeforge.plans.rollback import withdraw
 from lakeforge.plans.snapshots import TableStore, merge_batch, merge_history
 from lakeforge.plans.storage import write_parquet
 from lakeforge.sources.tables import read_table
 from lakeforge.workspace import new_run_dir
 
 CUTOFF = dt.datetime(2021, 1, 1)
+BAD_DAYS = dt.date(2021, 11, 20), dt.date(2021, 12, 10)
 REFRESH_CUTOFF = dt.datetime(2022, 6, 1)
 ORDER_VERSION = ["updated_at", "change_seq"]
 # Copies of one change landed twice tie on the version; the later landing wins.
@@ -120,6 +122,21 @@ def order_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(cdc.live_rows(state, drop=["ingested_at"]), f"{run}/live")
 
 
+def batch_rollback(spark: SparkSession, data_dir: str, first_bad: dt.date = BAD_DAYS[0], last_bad: dt.date = BAD_DAYS[1]) -> DataFrame:
+    """Undo the landing days from ``first_bad`` to ``last_bad`` in live orders, current customers and
+    current sellers; returns the records that change."""
+    store = TableStore(spark, new_run_dir(spark, "rollback"))
+    bad = F.to_date("ingested_at").between(F.lit(first_bad), F.lit(last_bad))
+    out = None
+    for table, source, key, version in (("live_orders", "shop_orders", "order_id", ORDER_PICK),
+                                        ("current_customers", "buyers", "customer_id", ["updated_at", "ingested_at"]),
+                                        ("current_sellers", "merchants", "seller_id", ["updated_at", "ingested_at"])):
+        changed = withdraw(store, table, read_table(spark, data_dir, source), bad, key, version, table == "live_orders")
+        changed = changed.select(F.lit(table).alias("table_name"), "*")
+        out = changed if out is None else out.unionByName(changed)
+    return out
+
+
 # Other curated tables -----------------------------------------------------------------
 
 def review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

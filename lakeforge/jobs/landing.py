@@ -61,7 +61,7 @@ def daily_partition_sink(spark: SparkSession, data_dir: str, dates=None) -> Data
     csvio.write_csv(spread_by(_business_day(rows), ["business_date"]), f"{run}/shop_orders",
                     partition_by=["business_date"])
     landed = csvio.read_csv(spark, f"{run}/shop_orders",
-                            T.StructType([*SHOP_ORDERS.fields, T.StructField("business_date", T.DateType())]))
+                            T.StructType([*SHOP_ORDERS.fields, T.StructField("business_date", T.DateType())]), multi_line=False)
     return landed.select(*DAILY.fieldNames())
 
 

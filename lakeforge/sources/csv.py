@@ -55,23 +55,29 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv` with an explicit schema (fields by position;
     the header line is skipped, its names are not checked).
 
-    Set ``multi_line`` for files whose text holds line breaks.  Such a file is read by one task,
-    any other by as many as its size asks for.
+    Turn ``multi_line`` off for files whose text holds no line breaks: they are then read by as many
+    tasks as their size asks for, others by one task each.
     """
     return (spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "true")
             .option("multiLine", multi_line).csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read every field of a CSV file as text, with the header's column names."""
     return spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("multiLine", multi_line).csv(path)
 
 
-def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def scan_infer(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a CSV file with a header and let Spark infer column types (profiling only:
+    inference costs an extra pass over the data)."""
+    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").option("multiLine", multi_line).csv(path)
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV with an explicit schema and a column ``rejected_text``.
 
     A record with more or fewer fields than the schema, or a value that its column cannot hold, has
@@ -118,7 +124,7 @@ def infer_types(text: DataFrame, table_name: str) -> DataFrame:
                       "column_name", "inferred_type")
 
 
-def bulk_load(spark: SparkSession, path: str, target_table: str, multi_line: bool = False) -> None:
+def bulk_load(spark: SparkSession, path: str, target_table: str, multi_line: bool = True) -> None:
     """Append a CSV file with one header line to a typed catalog table by column position.
 
     Fields map to the target's columns in order whatever the header says; quoted fields

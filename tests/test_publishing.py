@@ -108,7 +108,7 @@ def test_plain_csv_is_read_by_several_tasks(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
     try:
         schema = T.StructType().add("a", "integer")
-        assert csv.read_csv(spark, str(tmp_path), schema).rdd.getNumPartitions() > 3
-        assert csv.read_csv(spark, str(tmp_path), schema).where("a = 12345678").count() == 100_000
+        assert csv.read_csv(spark, str(tmp_path), schema, multi_line=False).rdd.getNumPartitions() > 3
+        assert csv.read_csv(spark, str(tmp_path), schema, multi_line=False).where("a = 12345678").count() == 100_000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
