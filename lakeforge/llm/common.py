@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,18 @@ def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Cut batches of whole texts into portions, so that what a task makes of them stays small.
+
+    Python workers live on from task to task; memory that Arrow has freed goes back after each batch.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def segments(text: str, size: int = 1 << 20) -> Iterator[str]:
     """Cut a very long text into pieces of about ``size`` characters, after white space where
     there is some, so that memory stays bounded; other texts come back whole."""

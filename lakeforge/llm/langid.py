@@ -15,12 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import bounded_sample, segments
+from lakeforge.llm.common import bounded_sample, portions, segments
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -50,7 +49,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """How many documents hold each hashed n-gram; the last entry counts all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         df = np.zeros(BUCKETS + 1, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             for text in batch.column(0):
                 text = text.as_py()
                 if text:
@@ -75,7 +74,7 @@ def _weighted(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _examples(labelled: DataFrame, label: str, idf: np.ndarray) -> list:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [_weighted(t.as_py(), idf) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([a for a, _ in found], pa.list_(pa.int32())),
@@ -154,20 +153,22 @@ def identify_language(docs: DataFrame, trainable: Column | None = None, label: s
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast((idf, weights, classes, temperature))
 
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         idf, weights, classes, temperature = model.value
-        for batch in texts:
+        for texts in batches:
             out = []
-            for text in batch:
+            for text in texts:
+                text = text.as_py()
                 if not classes or not has_letter(text):
                     out.append((UNDETERMINED, 0.0))
                     continue
                 at, value = _weighted(text, idf)
                 p = _softmax(value @ weights[at] / temperature)
                 out.append((classes[int(p.argmax())], float(p.max())))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+            languages, scores = zip(*out) if out else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
+    guess = F.arrow_udf(predict, "lang_pred string, score double")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, guess("text").alias("__guess")).select(
         *kept, F.col("__guess.lang_pred").alias("lang_pred"), F.col("__guess.score").alias("score"))

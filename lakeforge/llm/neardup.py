@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import stored
+from lakeforge.llm.common import portions, stored
 from lakeforge.llm.components import Forest, connected_components
 
 BANDS, ROWS = 32, 4
@@ -55,7 +55,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit digest of the set and its min-hash keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             n, one, two, keys = [], [], [], []
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py(), size)
@@ -80,7 +80,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def _token_sets(docs: DataFrame, size: int) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_set(t.as_py(), size).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "tokens"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokens, "doc_id long, tokens array<long>")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import stored
+from lakeforge.llm.common import portions, stored
 
 # How byte-level BPE splits a text before merging, as published with the vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,7 +61,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_path)
-        for batch in batches:
+        for batch in portions(batches):
             rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.array([*token_ids(encoding, text.as_py()), end_id], "<u4")
