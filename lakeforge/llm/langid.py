@@ -166,9 +166,11 @@ def identify_language(docs: DataFrame, trainable: Column | None = None, label: s
                 p = _softmax(value @ weights[at] / temperature)
                 out.append((classes[int(p.argmax())], float(p.max())))
             languages, scores = zip(*out) if out else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
+                                             ["lang_pred", "score"])
 
-    guess = F.arrow_udf(predict, "lang_pred string, score double")
+    # Taken as deterministic, it would run a second time for every filter on its result.
+    guess = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, guess("text").alias("__guess")).select(
         *kept, F.col("__guess.lang_pred").alias("lang_pred"), F.col("__guess.score").alias("score"))
